@@ -71,9 +71,12 @@ def ingest_trips(records: DataFrame) -> DataFrame:
     """The typed trip table: one row per ``record_id`` among readable rows.
 
     Re-sent copies of a record are identical, so the copy kept does not matter. The
-    de-duplication shuffles on ``record_id`` after the parse has pruned every other column.
+    de-duplication is a grouping on ``record_id`` (partial aggregation map-side, then one
+    shuffle of the already parsed and pruned rows).
     """
-    return parse_trips(records, keep=("uploaded_at",)).dropDuplicates(["record_id"])
+    trips = parse_trips(records, keep=("uploaded_at",))
+    cols = ("pickup_ts", "lon", "lat", "uploaded_at")
+    return trips.groupBy("record_id").agg(*[F.any_value(c).alias(c) for c in cols])
 
 
 def write_ingested_trips(records: DataFrame, trips_path: str, rejects_path: str,
