@@ -20,7 +20,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _counts(spark: SparkSession, tables_dir: str, grid: g.Grid) -> DataFrame:
-    return g.cell_counts(g.clip_to_grid(parse_trips(_records(spark, tables_dir)), grid))
+    return g.cell_counts(g.clip_to_grid(parse_trips(_records(spark, tables_dir), keep=()), grid))
 
 
 def assign_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

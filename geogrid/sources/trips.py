@@ -30,10 +30,13 @@ def with_time(records: DataFrame, time_col: str = "pickup_time") -> DataFrame:
     return text.with_timestamp(records, time_col, "pickup_ts")
 
 
-def parse_points(records: DataFrame) -> DataFrame:
-    """Trip rows with a readable pickup point: ``record_id, lon, lat``; repeats kept."""
-    parsed = with_point(records.select("record_id", "pickup_point"))
-    return keep_where(parsed, F.col("lon").isNotNull(), ["record_id", "lon", "lat"])
+def parse_points(records: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """Trip rows with a readable pickup point: ``*keep, lon, lat``; repeats kept.
+
+    Only ``pickup_point`` and the ``keep`` columns are read from the table.
+    """
+    parsed = with_point(records.select(*keep, "pickup_point"))
+    return keep_where(parsed, F.col("lon").isNotNull(), [*keep, "lon", "lat"])
 
 
 def parse_times(records: DataFrame) -> DataFrame:
@@ -42,12 +45,14 @@ def parse_times(records: DataFrame) -> DataFrame:
     return keep_where(parsed, F.col("pickup_ts").isNotNull(), ["record_id", "pickup_ts"])
 
 
-def parse_trips(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Trip rows with both a readable point and time: ``record_id, pickup_ts, lon, lat``."""
-    cols = ["record_id", "pickup_point", "pickup_time", *keep]
-    parsed = with_time(with_point(records.select(*cols)))
+def parse_trips(records: DataFrame, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """Trip rows with both a readable point and time: ``*keep, pickup_ts, lon, lat``.
+
+    Only the two text fields and the ``keep`` columns are read from the table.
+    """
+    parsed = with_time(with_point(records.select(*keep, "pickup_point", "pickup_time")))
     readable = F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull()
-    return keep_where(parsed, readable, ["record_id", "pickup_ts", "lon", "lat", *keep])
+    return keep_where(parsed, readable, [*keep, "pickup_ts", "lon", "lat"])
 
 
 def trip_rejects(records: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def ingest_trips(records: DataFrame) -> DataFrame:
     de-duplication is a grouping on ``record_id`` (partial aggregation map-side, then one
     shuffle of the already parsed and pruned rows).
     """
-    trips = parse_trips(records, keep=("uploaded_at",))
+    trips = parse_trips(records, keep=("record_id", "uploaded_at"))
     cols = ("pickup_ts", "lon", "lat", "uploaded_at")
     return trips.groupBy("record_id").agg(*[F.any_value(c).alias(c) for c in cols])
 

@@ -76,7 +76,7 @@ def start_trip_ingest(records: DataFrame, out_dir: str,
     """
     trigger = trigger or {"availableNow": True}
     use_rocksdb_state(records.sparkSession)
-    typed = parse_trips(records, keep=("uploaded_at",)).dropDuplicates(["record_id"])
+    typed = parse_trips(records, keep=("record_id", "uploaded_at")).dropDuplicates(["record_id"])
     q1 = (_writer(typed, posixpath.join(out_dir, "_checkpoints", "trips"), trigger)
           .format("parquet").outputMode("append").start(posixpath.join(out_dir, "trips")))
     q2 = (_writer(trip_rejects(records), posixpath.join(out_dir, "_checkpoints", "rejects"), trigger)
@@ -104,7 +104,7 @@ def start_cell_counts(records: DataFrame, out_dir: str, trigger: dict | None = N
                       grid: g.Grid = g.DAY_OF_MONTH_GRID, ranking_k: int | None = None) -> StreamingQuery:
     """Running trip counts per occupied grid cell; optionally the top-k Gi* ranking too."""
     trigger = trigger or {"availableNow": True}
-    counts = g.cell_counts(g.clip_to_grid(parse_trips(records), grid))
+    counts = g.cell_counts(g.clip_to_grid(parse_trips(records, keep=()), grid))
     after = None
     if ranking_k:
         ranking_path = posixpath.join(out_dir, "ranking")
@@ -123,8 +123,8 @@ def start_zone_counts(records: DataFrame, zone_lines: DataFrame, out_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Running pickup counts per rectangle text, against a static zone table."""
     trigger = trigger or {"availableNow": True}
-    zones = parse_zones(zone_lines).select("rectangle", "min_x", "min_y", "max_x", "max_y")
-    pairs = contains_join(zones, parse_points(records))
+    zones = parse_zones(zone_lines, keep=()).select("rectangle", "min_x", "min_y", "max_x", "max_y")
+    pairs = contains_join(zones, parse_points(records, keep=()))
     counts = pairs.groupBy("rectangle").agg(F.count(F.lit(1)).alias("count"))
     sink = _snapshot_sink(posixpath.join(out_dir, "snapshots"))
     return (_writer(counts, posixpath.join(out_dir, "_checkpoints", "zones"), trigger)
