@@ -9,7 +9,9 @@ that radius, without listing pairs. Points are first reduced to distinct positio
 weight and to grid cells with a total; a (centre, cell) pair whose cell lies wholly inside a
 radius adds the cell total, one wholly outside adds nothing, and only cells that a circle
 crosses are opened to test their positions one by one. The result is exact: a safety margin
-sends every cell within a millimetre of a circle to the exact test.
+sends every cell within a millimetre of a circle to the exact test. Duplicate positions
+(a taxi stand holding a third of all trips) collapse into one weighted row before any
+shuffle, so no key carries more than its distinct positions.
 """
 
 from __future__ import annotations
@@ -18,7 +20,9 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from geogrid.functions.frames import keep_where
 from geogrid.operators.sizing import broadcast_if_small
 
 # Cells per largest radius: the grid for radius_counts has cells of r_max / CELLS_PER_RADIUS.
@@ -52,18 +56,38 @@ def distance_join(centres: DataFrame, points: DataFrame, r: float) -> DataFrame:
     return pairs.where(F.col("distance") <= F.lit(side))
 
 
+def _first_step(radii: list[float], holds) -> F.Column:
+    """The first step ``i`` (1-based) whose radius satisfies ``holds(r)``, else ``len + 1``.
+
+    A CASE chain over literal radii: compiled code, no per-row arrays.
+    """
+    out = F.lit(len(radii) + 1)
+    for i in range(len(radii), 0, -1):
+        out = F.when(holds(F.lit(radii[i - 1])), F.lit(i)).otherwise(out)
+    return out.cast("int")
+
+
 def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
                   key: tuple[str, ...], cells_per_radius: int = CELLS_PER_RADIUS) -> DataFrame:
     """Points within each radius of each centre: ``*key, step, distance, count``.
 
     ``centres`` has ``key`` columns and ``cx, cy``; ``points`` has ``x, y`` and optionally a
-    ``weight`` (default 1 per row). ``radii[i - 1]`` is the radius of step ``i``. Every
-    centre gets a row per step, 0 when no point is in range.
+    ``weight`` (default 1 per row). ``radii`` must be ascending; ``radii[i - 1]`` is the
+    radius of step ``i``. Every centre gets a row per step, 0 when no point is in range.
+
+    Counts are cumulative in the step, so each (centre, cell) and (centre, position) pair
+    contributes once, at the first step that holds it, and a running sum over the steps of
+    each centre gives the counts: a cell adds its total from the first step whose circle
+    holds the whole cell; a position of a crossed cell adds its weight from the first step
+    whose circle holds it until that whole-cell step.
     """
     steps = [(i + 1, float(r)) for i, r in enumerate(radii)]
+    n_steps = len(steps)
     r_max = max((r for _, r in steps), default=0.0)
     g = r_max / cells_per_radius if r_max > 0 else 1.0
     span = cells_per_radius + 2  # coarse tile side, in cells, so 3 x 3 tiles cover r_max
+    rs = [r for _, r in steps]
+    margin = F.lit(MARGIN)
 
     if "weight" not in points.columns:
         points = points.withColumn("weight", F.lit(1).cast("bigint"))
@@ -90,36 +114,38 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
     ddy = F.greatest(y0 - F.col("cy"), F.lit(0.0), F.col("cy") - y1)
     fdx = F.greatest(F.abs(F.col("cx") - x0), F.abs(F.col("cx") - x1))
     fdy = F.greatest(F.abs(F.col("cy") - y0), F.abs(F.col("cy") - y1))
-    near = near.withColumns({
-        "dmin": F.sqrt(ddx * ddx + ddy * ddy), "dmax": F.sqrt(fdx * fdx + fdy * fdy),
-    })
-    near = near.where(F.col("dmin") <= F.lit(r_max + MARGIN))
+    dmin, dmax = F.sqrt(ddx * ddx + ddy * ddy), F.sqrt(fdx * fdx + fdy * fdy)
+    near = near.select(
+        *key, "cx", "cy", "gx", "gy", "n",
+        # First step whose circle surely holds the whole cell, and first that may touch it.
+        _first_step(rs, lambda r: dmax <= r - margin).alias("s_whole"),
+        _first_step(rs, lambda r: dmin <= r + margin).alias("s_touch"),
+    )
 
+    whole = near.where(F.col("s_whole") <= n_steps).groupBy(*key, F.col("s_whole").alias("step")).agg(
+        F.sum("n").alias("delta"))
+
+    crossed = keep_where(near, F.col("s_touch") < F.col("s_whole"),
+                         [*key, "cx", "cy", "gx", "gy", "s_whole"])
+    opened = crossed.join(pos.select("gx", "gy", "x", "y", "w"), ["gx", "gy"], "inner")
+    d = _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
+    opened = opened.select(*key, "w", "s_whole", _first_step(rs, lambda r: d <= r).alias("s_in"))
+    spans = opened.where(F.col("s_in") < F.col("s_whole")).groupBy(*key, "s_in", "s_whole").agg(
+        F.sum("w").alias("w"))
+    starts = spans.select(*key, F.col("s_in").alias("step"), F.col("w").alias("delta"))
+    stops = spans.where(F.col("s_whole") <= n_steps).select(
+        *key, F.col("s_whole").alias("step"), (-F.col("w")).alias("delta"))
+
+    deltas = whole.unionByName(starts).unionByName(stops).groupBy(*key, "step").agg(
+        F.sum("delta").alias("delta"))
     step_rows = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(r).alias("distance"))
                           for i, r in steps])
-    # Whole cells: every step whose circle holds the farthest corner (with margin).
-    whole = near.select(*key, "n", "dmax", F.explode(step_rows).alias("s")).where(
-        F.col("dmax") <= F.col("s.distance") - F.lit(MARGIN)
-    ).groupBy(*key, F.col("s.step").alias("step")).agg(F.sum("n").alias("count"))
-
-    # Crossed cells: open them and test each distinct position exactly.
-    crossed = near.where(
-        F.exists(step_rows, lambda s: (F.col("dmin") <= s.getField("distance") + F.lit(MARGIN))
-                 & (F.col("dmax") > s.getField("distance") - F.lit(MARGIN)))
-    ).select(*key, "cx", "cy", "gx", "gy", "dmax")
-    opened = crossed.join(pos.select("gx", "gy", "x", "y", "w"), ["gx", "gy"], "inner")
-    opened = opened.withColumn("d", _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy")))
-    exact = opened.select(*key, "w", "d", "dmax", F.explode(step_rows).alias("s")).where(
-        (F.col("dmax") > F.col("s.distance") - F.lit(MARGIN)) & (F.col("d") <= F.col("s.distance"))
-    ).groupBy(*key, F.col("s.step").alias("step")).agg(F.sum("w").alias("count"))
-
-    counted = whole.unionByName(exact).groupBy(*key, "step").agg(F.sum("count").alias("count"))
     grid = centres.select(*key).withColumn("s", F.explode(step_rows)).select(
-        *key, F.col("s.step").alias("step"), F.col("s.distance").alias("distance")
-    )
-    out = grid.join(counted, [*key, "step"], "left")
-    return out.select(*key, "step", "distance",
-                      F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
+        *key, F.col("s.step").alias("step"), F.col("s.distance").alias("distance"))
+    running = Window.partitionBy(*key).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    out = grid.join(deltas, [*key, "step"], "left").withColumn(
+        "count", F.sum(F.coalesce("delta", F.lit(0))).over(running))
+    return out.select(*key, "step", "distance", F.col("count").cast("bigint").alias("count"))
 
 
 def radius_steps(width: float | None, height: float | None, steps: int = 10,

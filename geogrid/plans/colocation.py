@@ -88,42 +88,45 @@ def distance_join(spark: SparkSession, tables_dir: str, r: float = 200.0) -> Dat
     return pairs.select(*LANDMARK_KEY, "line_no", "distance")
 
 
-def landmark_counts(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
+def landmark_counts(centres: DataFrame, trips: DataFrame, radii: list[float]) -> DataFrame:
     """Trips within each radius of each landmark: ``file_name, record_no, step, distance, pickups``."""
-    radii, _ = radii_of(trips)
-    counts = radius_counts(landmark_centres(spark, tables_dir), trips.select("x", "y"), radii,
-                           LANDMARK_KEY)
+    counts = radius_counts(centres, trips.select("x", "y"), radii, LANDMARK_KEY)
     return counts.withColumnRenamed("count", "pickups")
 
 
 def landmark_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export pickups within each of the ten radii of each landmark."""
-    return landmark_counts(spark, tables_dir, export_trips(spark, tables_dir))
+    trips = export_trips(spark, tables_dir)
+    radii, _ = radii_of(trips)
+    return landmark_counts(landmark_centres(spark, tables_dir), trips, radii)
 
 
-def pair_counts_of(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
-    """Landmark-trip pairs within each radius: ``step, distance, pairs``."""
-    per = landmark_counts(spark, tables_dir, trips)
-    radii, _ = radii_of(trips)
+def pair_totals(spark: SparkSession, centres: DataFrame, trips: DataFrame,
+                radii: list[float]) -> DataFrame:
+    """Landmark-trip pairs within each radius: ``step, distance, pairs``; a row per radius."""
+    per = landmark_counts(centres, trips, radii)
     steps = spark.createDataFrame([(i + 1, r) for i, r in enumerate(radii)], "step int, distance double")
     totals = per.groupBy("step").agg(F.sum("pickups").alias("pairs"))
     return steps.join(totals, "step", "left").select(
         "step", "distance", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
-    )
+    ).orderBy("step")
 
 
 def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative landmark-pickup pair counts at the ten radii, export pickups."""
-    return pair_counts_of(spark, tables_dir, export_trips(spark, tables_dir))
+    trips = export_trips(spark, tables_dir)
+    radii, _ = radii_of(trips)
+    return pair_totals(spark, landmark_centres(spark, tables_dir), trips, radii)
 
 
 def ripley(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
     """Ripley's K and L per radius: ``step, distance, observed_l, difference, status``."""
-    _, ext = radii_of(trips)
+    radii, ext = radii_of(trips)
     n_t = ext["n"]
-    n_l = landmark_centres(spark, tables_dir).count()
+    centres = landmark_centres(spark, tables_dir)
+    n_l = centres.count()
     area = ext["area"] if ext["area"] is not None else float("nan")
-    pairs = pair_counts_of(spark, tables_dir, trips)
+    pairs = pair_totals(spark, centres, trips, radii)
     k = F.try_divide(F.col("pairs") * F.lit(area), F.lit(float(n_l) * float(n_t)))
     lv = F.sqrt(k / F.lit(math.pi))
     out = pairs.withColumns({"observed_l": lv, "difference": lv - F.col("distance")})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geogrid.operators import geometry as geo
 from geogrid.operators.extent import extent
 from geogrid.sources import shapefiles as shp
-from geogrid.tables import LANDMARK_FILES, read_table
+from geogrid.tables import LANDMARK_FILES, materialize, read_table
 
 
 def landmark_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +49,11 @@ def centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def projected_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landmark centroids in web-Mercator metres: ``file_name, record_no, x, y``."""
-    return geo.projected_centroids(landmark_vertices(spark, tables_dir))
+    """Landmark centroids in web-Mercator metres: ``file_name, record_no, x, y``.
+
+    Materialised: the co-location job reads it several times (count, size check, join).
+    """
+    return materialize(geo.projected_centroids(landmark_vertices(spark, tables_dir)))
 
 
 def projected_polygon_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,13 +65,22 @@ def projected_polygon_vertices(spark: SparkSession, tables_dir: str) -> DataFram
     return geo.project_vertices(geo.polygon_vertices(ingest_landmarks(spark, tables_dir)))
 
 
+def map_polygon_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``projected_polygon_vertices``, materialised for the map, which reads it twice."""
+    return materialize(projected_polygon_vertices(spark, tables_dir))
+
+
 def to_web_mercator_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every polygon vertex projected to web-Mercator metres."""
     return projected_polygon_vertices(spark, tables_dir)
 
 
+def polygon_extent(vertices: DataFrame) -> DataFrame:
+    """Bounding box of projected polygon vertices and the number of polygon records."""
+    n = F.count_distinct("file_name", "record_no")
+    return extent(vertices, count=n).drop("area")
+
+
 def landmark_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding box of the projected polygons and the number of polygon records."""
-    v = projected_polygon_vertices(spark, tables_dir)
-    n = F.count_distinct("file_name", "record_no")
-    return extent(v, count=n).drop("area")
+    return polygon_extent(projected_polygon_vertices(spark, tables_dir))

@@ -12,16 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geogrid.operators import raster
 from geogrid.plans.colocation import coordinate_trips, export_trips
-from geogrid.plans.landmarks import landmark_extent, projected_polygon_vertices
+from geogrid.plans.landmarks import map_polygon_vertices, polygon_extent
 from geogrid.sinks.tiles import png_tiles as encode_png
 from geogrid.sinks.tiles import svg_tiles as encode_svg
 
 SIZE = 1000
 
 
-def canvas_of(spark: SparkSession, tables_dir: str, size: int = SIZE) -> raster.Canvas:
-    """The map canvas: the landmark polygons' projected bounding box (one aggregate row)."""
-    row = landmark_extent(spark, tables_dir).first().asDict()
+def canvas_of(vertices: DataFrame, size: int = SIZE) -> raster.Canvas:
+    """The map canvas: the projected polygons' bounding box (one aggregate row, read back)."""
+    row = polygon_extent(vertices).first().asDict()
     return raster.Canvas.from_extent(row, size, size)
 
 
@@ -29,26 +29,27 @@ def _heat_pixels(spark: SparkSession, trips: DataFrame, canvas: raster.Canvas) -
     return raster.heat_surface(raster.pixel_counts(trips, canvas), canvas)
 
 
-def _outline_pixels(spark: SparkSession, tables_dir: str, canvas: raster.Canvas) -> DataFrame:
-    v = projected_polygon_vertices(spark, tables_dir)
-    edges = raster.ring_edges(v, ("file_name", "record_no", "part", "ring"))
+def _outline_pixels(vertices: DataFrame, canvas: raster.Canvas) -> DataFrame:
+    edges = raster.ring_edges(vertices, ("file_name", "record_no", "part", "ring"))
     return raster.rasterize_outlines(edges, canvas)
 
 
 def pixel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export pickups per pixel of the landmark canvas: ``px, py, count``."""
-    return raster.pixel_counts(export_trips(spark, tables_dir), canvas_of(spark, tables_dir))
+    canvas = canvas_of(map_polygon_vertices(spark, tables_dir))
+    return raster.pixel_counts(export_trips(spark, tables_dir), canvas)
 
 
 def heat_surface(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The smoothed pickup heat surface: ``px, py, weight``."""
-    c = canvas_of(spark, tables_dir)
+    c = canvas_of(map_polygon_vertices(spark, tables_dir))
     return _heat_pixels(spark, export_trips(spark, tables_dir), c)
 
 
 def rasterize_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landmark polygon outline pixels: ``px, py, count``."""
-    return _outline_pixels(spark, tables_dir, canvas_of(spark, tables_dir))
+    v = map_polygon_vertices(spark, tables_dir)
+    return _outline_pixels(v, canvas_of(v))
 
 
 def colorize_heat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +64,10 @@ def colorize_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_pixels(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
     """The composited map for the given projected trips: ``px, py, r, g, b, a``."""
-    c = canvas_of(spark, tables_dir)
+    v = map_polygon_vertices(spark, tables_dir)
+    c = canvas_of(v)
     back = raster.colorize_heat(_heat_pixels(spark, trips, c))
-    front = raster.colorize_landmarks(_outline_pixels(spark, tables_dir, c))
+    front = raster.colorize_landmarks(_outline_pixels(v, c))
     return raster.overlay(front, back)
 
 
