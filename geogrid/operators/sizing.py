@@ -1,6 +1,6 @@
 """Size-checked broadcasts.
 
-A side is broadcast only after counting it: reference tables (zones, landmarks) are small
+A side is broadcast only after counting it: lookup tables (zones, landmarks) are small
 in practice, but nothing in their definition bounds them. Beyond the limit the join stays a
 shuffle join, which adaptive query execution can still split when a key is skewed.
 """
@@ -23,7 +23,7 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The count is one extra pass over ``df``; use this for sides derived from reference
+    The count is one extra pass over ``df``; use this for sides derived from lookup
     tables, not from the large fact tables.
     """
     return F.broadcast(df) if is_small(df, max_rows) else df

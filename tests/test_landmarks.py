@@ -24,6 +24,7 @@ def test_complete_files_decode_and_broken_ones_are_rejected(spark):
     good = shapefile([record(5, [L_SHAPE]), record(0), record(5, [L_SHAPE, HOLE])])
     points = shapefile([record(1, points=[(1.5, 2.5)]), record(8, points=[(0, 0), (2, 4)])], 1)
     lines = shapefile([record(3, [[(0, 0), (3, 4)], [(10, 10), (10, 10)]])], 3)
+    # Made-up damaged files: one cut short, one with a wrong declared length, one not a shapefile.
     cut = good[:-30]
     lying = shapefile([record(5, [L_SHAPE])], declared_words=999)
     files = _files(spark, {"a.shp": good, "p.shp": points, "l.shp": lines, "cut.shp": cut,

@@ -12,6 +12,7 @@ def _records(spark, rows):
 
 
 def test_points_keep_only_two_finite_numbers(spark):
+    # Made-up records; the malformed points are deliberately corrupted text for the test.
     rows = [
         (1, "(-73.99,40.72)", "2015-01-04 02:52:00"),
         (2, "( -73.874428, 40.851478 )", None),
@@ -34,6 +35,7 @@ def test_points_keep_only_two_finite_numbers(spark):
 
 
 def test_times_are_strict_wall_clock(spark):
+    # Made-up records; the impossible and misformatted times are written for the test.
     rows = [
         (1, None, "2009-01-04 12:30:00"),
         (2, None, "2009-01-04 23:59:59"),
