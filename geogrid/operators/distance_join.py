@@ -24,6 +24,7 @@ from pyspark.sql.window import Window
 
 from geogrid.functions.frames import keep_where
 from geogrid.operators.sizing import broadcast_if_small
+from geogrid.tables import materialize
 
 # Cells per largest radius: the grid for radius_counts has cells of r_max / CELLS_PER_RADIUS.
 CELLS_PER_RADIUS = 32
@@ -114,7 +115,8 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
     ddy = F.greatest(y0 - F.col("cy"), F.lit(0.0), F.col("cy") - y1)
     fdx = F.greatest(F.abs(F.col("cx") - x0), F.abs(F.col("cx") - x1))
     fdy = F.greatest(F.abs(F.col("cy") - y0), F.abs(F.col("cy") - y1))
-    dmin, dmax = F.sqrt(ddx * ddx + ddy * ddy), F.sqrt(fdx * fdx + fdy * fdy)
+    near = near.withColumns({"dmin": F.sqrt(ddx * ddx + ddy * ddy), "dmax": F.sqrt(fdx * fdx + fdy * fdy)})
+    dmin, dmax = F.col("dmin"), F.col("dmax")
     near = near.select(
         *key, "cx", "cy", "gx", "gy", "n",
         # First step whose circle surely holds the whole cell, and first that may touch it.
@@ -122,22 +124,25 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
         _first_step(rs, lambda r: dmin <= r + margin).alias("s_touch"),
     )
 
+    # Materialised: both branches below read it, and its size is centres x cells in range,
+    # which does not grow with the number of points.
+    near = materialize(near)
     whole = near.where(F.col("s_whole") <= n_steps).groupBy(*key, F.col("s_whole").alias("step")).agg(
         F.sum("n").alias("delta"))
 
     crossed = keep_where(near, F.col("s_touch") < F.col("s_whole"),
                          [*key, "cx", "cy", "gx", "gy", "s_whole"])
     opened = crossed.join(pos.select("gx", "gy", "x", "y", "w"), ["gx", "gy"], "inner")
-    d = _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy"))
-    opened = opened.select(*key, "w", "s_whole", _first_step(rs, lambda r: d <= r).alias("s_in"))
+    opened = opened.withColumn("d", _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy")))
+    opened = opened.select(*key, "w", "s_whole", _first_step(rs, lambda r: F.col("d") <= r).alias("s_in"))
     spans = opened.where(F.col("s_in") < F.col("s_whole")).groupBy(*key, "s_in", "s_whole").agg(
         F.sum("w").alias("w"))
-    starts = spans.select(*key, F.col("s_in").alias("step"), F.col("w").alias("delta"))
-    stops = spans.where(F.col("s_whole") <= n_steps).select(
-        *key, F.col("s_whole").alias("step"), (-F.col("w")).alias("delta"))
+    # A span adds its weight from s_in and takes it off again at s_whole.
+    ends = F.array(F.struct(F.col("s_in").alias("step"), F.col("w").alias("delta")),
+                   F.struct(F.col("s_whole").alias("step"), (-F.col("w")).alias("delta")))
+    events = spans.select(*key, F.inline(ends)).where(F.col("step") <= n_steps)
 
-    deltas = whole.unionByName(starts).unionByName(stops).groupBy(*key, "step").agg(
-        F.sum("delta").alias("delta"))
+    deltas = whole.unionByName(events).groupBy(*key, "step").agg(F.sum("delta").alias("delta"))
     step_rows = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(r).alias("distance"))
                           for i, r in steps])
     grid = centres.select(*key).withColumn("s", F.explode(step_rows)).select(
