@@ -36,6 +36,16 @@ def _dist(ax, ay, bx, by):
     return F.sqrt((ax - bx) * (ax - bx) + (ay - by) * (ay - by))
 
 
+def buffer_points(centres: DataFrame, r: float) -> DataFrame:
+    """Circles of radius ``r`` round ``cx, cy``: adds ``radius`` and the bounding box
+    ``min_x, min_y, max_x, max_y`` that a tile join uses to find candidate points."""
+    return centres.withColumns({
+        "radius": F.lit(float(r)),
+        "min_x": F.col("cx") - float(r), "min_y": F.col("cy") - float(r),
+        "max_x": F.col("cx") + float(r), "max_y": F.col("cy") + float(r),
+    })
+
+
 def distance_join(centres: DataFrame, points: DataFrame, r: float) -> DataFrame:
     """All (centre, point) pairs with planar distance <= ``r``, boundary included.
 

@@ -101,6 +101,13 @@ def landmark_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landmark_counts(landmark_centres(spark, tables_dir), trips, radii)
 
 
+def landmark_pickup_counts_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinate-file pickups within each of the ten radii of each landmark."""
+    trips = coordinate_trips(spark, tables_dir)
+    radii, _ = radii_of(trips)
+    return landmark_counts(landmark_centres(spark, tables_dir), trips, radii)
+
+
 def pair_totals(spark: SparkSession, centres: DataFrame, trips: DataFrame,
                 radii: list[float]) -> DataFrame:
     """Landmark-trip pairs within each radius: ``step, distance, pairs``; a row per radius."""

@@ -60,3 +60,20 @@ def test_radius_counts_equal_brute_force(spark, centres, points, r_max, cells):
     for vals in steps.values():
         ns = [n for _, n in sorted(vals)]
         assert ns == sorted(ns)
+
+
+def test_landmark_counts_sum_to_pair_counts(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from geogrid.plans import colocation
+
+    folder = os.path.join(data_root, "sf0.001")
+    per = colocation.landmark_pickup_counts(spark, folder).groupBy("step").agg(F.sum("pickups").alias("s"))
+    totals = {r.step: r.pairs for r in colocation.pair_counts(spark, folder).collect()}
+    assert {r.step: r.s for r in per.collect()} == totals
+    pairs = [totals[i] for i in sorted(totals)]
+    assert pairs == sorted(pairs) and len(pairs) == 10
+    report = colocation.colocation_report(spark, folder).collect()
+    assert all(r.status == ("Co-located" if r.difference > 0 else "Dispersed") for r in report)
