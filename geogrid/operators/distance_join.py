@@ -8,10 +8,11 @@ followed by the exact distance test. Each pair is found exactly once.
 that radius, without listing pairs. Points are first reduced to distinct positions with a
 weight and to grid cells with a total; a (centre, cell) pair whose cell lies wholly inside a
 radius adds the cell total, one wholly outside adds nothing, and only cells that a circle
-crosses are opened to test their positions one by one. The result is exact: a safety margin
-sends every cell within a millimetre of a circle to the exact test. Duplicate positions
-(a taxi stand holding a third of all trips) collapse into one weighted row before any
-shuffle, so no key carries more than its distinct positions.
+crosses are opened to test their points one by one. The result is exact: a safety margin
+sends every cell within a millimetre of a circle to the exact test. Cell totals are combined
+map-side, and points probe a broadcast list of crossed cells where they lie, so points are
+never shuffled and a taxi stand holding a third of all trips is spread over the scan's tasks;
+only beyond the broadcast limit are duplicate positions collapsed for a shuffle join.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geogrid.functions.frames import keep_where
-from geogrid.operators.sizing import broadcast_if_small
+from geogrid.operators.sizing import broadcast_if_small, is_small
 from geogrid.tables import materialize
 
 # Cells per largest radius: the grid for radius_counts has cells of r_max / CELLS_PER_RADIUS.
@@ -102,10 +103,10 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
 
     if "weight" not in points.columns:
         points = points.withColumn("weight", F.lit(1).cast("bigint"))
-    pos = points.groupBy("x", "y").agg(F.sum("weight").alias("w")).withColumns({
+    pts = points.select("x", "y", F.col("weight").alias("w")).withColumns({
         "gx": F.floor(F.col("x") / g), "gy": F.floor(F.col("y") / g),
     })
-    cells = pos.groupBy("gx", "gy").agg(F.sum("w").alias("n")).withColumns({
+    cells = pts.groupBy("gx", "gy").agg(F.sum("w").alias("n")).withColumns({
         "tx": F.floor(F.col("gx") / span), "ty": F.floor(F.col("gy") / span),
     })
 
@@ -142,7 +143,15 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
 
     crossed = keep_where(near, F.col("s_touch") < F.col("s_whole"),
                          [*key, "cx", "cy", "gx", "gy", "s_whole"])
-    opened = crossed.join(pos.select("gx", "gy", "x", "y", "w"), ["gx", "gy"], "inner")
+    if is_small(crossed):
+        # Points probe the broadcast list of (centre, crossed cell) where they lie: no
+        # shuffle of points, and a hot position is spread over the scan's tasks.
+        opened = pts.join(F.broadcast(crossed), ["gx", "gy"], "inner")
+    else:
+        # Too many crossed cells to broadcast: collapse duplicate positions first, so the
+        # shuffle join carries one weighted row per distinct position.
+        pos = pts.groupBy("gx", "gy", "x", "y").agg(F.sum("w").alias("w"))
+        opened = crossed.join(pos, ["gx", "gy"], "inner")
     opened = opened.withColumn("d", _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy")))
     opened = opened.select(*key, "w", "s_whole", _first_step(rs, lambda r: F.col("d") <= r).alias("s_in"))
     spans = opened.where(F.col("s_in") < F.col("s_whole")).groupBy(*key, "s_in", "s_whole").agg(
