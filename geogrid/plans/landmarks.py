@@ -17,8 +17,12 @@ from geogrid.tables import LANDMARK_FILES, materialize, read_table
 
 
 def landmark_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded vertices of every non-null shape of the complete landmark files."""
-    return shp.read_geometries(read_table(spark, tables_dir, LANDMARK_FILES))
+    """Decoded vertices of every non-null shape of the complete landmark files.
+
+    Materialised: the geometry steps read the vertex table in several branches (vertex
+    means, rings, polylines), and the decode should run once.
+    """
+    return materialize(shp.read_geometries(read_table(spark, tables_dir, LANDMARK_FILES)))
 
 
 def read_geometries(spark: SparkSession, tables_dir: str) -> DataFrame:

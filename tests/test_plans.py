@@ -38,8 +38,13 @@ def test_trip_queries_stay_in_the_jvm(spark, data_root, query):
 
 
 def test_python_only_in_the_decoder(spark, data_root):
-    plan = _plan(landmarks.centroids(spark, os.path.join(data_root, "sf0.001")))
-    assert "MapInArrow" in plan
+    from geogrid.sources.shapefiles import read_geometries
+    from geogrid.tables import LANDMARK_FILES, read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    assert "MapInArrow" in _plan(read_geometries(read_table(spark, folder, LANDMARK_FILES)))
+    plan = _plan(landmarks.centroids(spark, folder))
+    assert "MapInArrow" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
