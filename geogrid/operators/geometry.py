@@ -204,7 +204,7 @@ def centroids(vertices: DataFrame) -> DataFrame:
 
 
 def projected_centroids(vertices: DataFrame) -> DataFrame:
-    """Centroids in web-Mercator metres: ``file_name, record_no, x, y``; beyond-bound dropped."""
+    """Centroids in web-Mercator metres: ``file_name, record_no, kind, x, y``; beyond-bound dropped."""
     c = centroids(vertices)
-    p = c.select(*KEY, mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
+    p = c.select(*KEY, "kind", mercator_x("lon").alias("x"), mercator_y("lat").alias("y"))
     return p.where(F.col("y").isNotNull())

@@ -141,6 +141,33 @@ def ripley(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
     return out.select("step", "distance", "observed_l", "difference", status.alias("status"))
 
 
+def ripley_by_kind(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
+    """Ripley's K and L per landmark kind and radius.
+
+    Columns: ``kind, step, distance, n_landmarks, pairs, observed_l, difference, status``.
+    The study area, radii and trip count are those of the pooled test; each kind uses its
+    own landmark count, so a kind clustered near pickups stands out from the others.
+    """
+    radii, ext = radii_of(trips)
+    lm = projected_landmarks(spark, tables_dir)
+    centres = lm.select(*LANDMARK_KEY, F.col("x").alias("cx"), F.col("y").alias("cy"))
+    per = landmark_counts(centres, trips, radii).join(lm.select(*LANDMARK_KEY, "kind"), list(LANDMARK_KEY))
+    by_kind = per.groupBy("kind", "step", "distance").agg(
+        F.count(F.lit(1)).alias("n_landmarks"), F.sum("pickups").cast("bigint").alias("pairs"))
+    area = ext["area"] if ext["area"] is not None else float("nan")
+    k = F.try_divide(F.col("pairs") * F.lit(area), F.col("n_landmarks") * F.lit(float(ext["n"])))
+    lv = F.sqrt(k / F.lit(math.pi))
+    out = by_kind.withColumns({"observed_l": lv, "difference": lv - F.col("distance")})
+    status = F.when(F.col("difference") > 0, F.lit("Co-located")).otherwise(F.lit("Dispersed"))
+    return out.select("kind", "step", "distance", "n_landmarks", "pairs", "observed_l", "difference",
+                      status.alias("status")).orderBy("kind", "step")
+
+
+def colocation_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Ripley co-location test of the export pickups, one series per landmark kind."""
+    return ripley_by_kind(spark, tables_dir, export_trips(spark, tables_dir))
+
+
 def colocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ripley co-location test of the export pickups against the landmarks."""
     return ripley(spark, tables_dir, export_trips(spark, tables_dir))

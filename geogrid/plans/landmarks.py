@@ -53,7 +53,7 @@ def centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def projected_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landmark centroids in web-Mercator metres: ``file_name, record_no, x, y``.
+    """Landmark centroids in web-Mercator metres: ``file_name, record_no, kind, x, y``.
 
     Materialised: the co-location job reads it several times (count, size check, join).
     """

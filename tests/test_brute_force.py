@@ -73,3 +73,13 @@ def test_pixels_heat_and_extent(spark, folder, inputs):
     got_heat = {(r.px, r.py): r.weight for r in overlay_map.heat_surface(spark, folder).collect()}
     assert set(got_heat) == set(heat)
     assert all(got_heat[k] == pytest.approx(v) for k, v in heat.items())
+
+
+def test_colocation_by_kind_sums_to_the_pooled_counts(spark, folder):
+    by_kind = colocation.colocation_by_kind(spark, folder).collect()
+    pooled = {r.step: r.pairs for r in colocation.pair_counts(spark, folder).collect()}
+    sums = Counter()
+    for r in by_kind:
+        sums[r.step] += r.pairs
+    assert dict(sums) == pooled
+    assert {r.kind for r in by_kind} <= {"polygon", "point", "multipoint", "polyline"}
