@@ -5,10 +5,10 @@
 followed by the exact distance test. Each pair is found exactly once.
 
 ``radius_counts`` counts, for every centre and each of several radii, the points within
-that radius, without listing pairs. Points are first reduced to distinct positions with a
-weight and to grid cells with a total; a (centre, cell) pair whose cell lies wholly inside a
-radius adds the cell total, one wholly outside adds nothing, and only cells that a circle
-crosses are opened to test their points one by one. The result is exact: a safety margin
+that radius, without listing pairs. Points are first summed per grid cell, at a coarse and a
+fine level; a (centre, cell) pair whose cell lies wholly inside a radius adds the cell total,
+one wholly outside adds nothing, a crossed coarse cell is looked at through its fine cells,
+and only fine cells that a circle crosses are opened to test their points one by one. The result is exact: a safety margin
 sends every cell within a millimetre of a circle to the exact test. Cell totals are combined
 map-side, and points probe a broadcast list of crossed cells where they lie, so points are
 never shuffled and a taxi stand holding a third of all trips is spread over the scan's tasks;
@@ -27,8 +27,12 @@ from geogrid.functions.frames import keep_where
 from geogrid.operators.sizing import broadcast_if_small, is_small
 from geogrid.tables import materialize
 
-# Cells per largest radius: the grid for radius_counts has cells of r_max / CELLS_PER_RADIUS.
+# Cells per largest radius: the coarse grid of radius_counts has cells of r_max / CELLS_PER_RADIUS.
 CELLS_PER_RADIUS = 32
+# Fine cells per coarse cell side, for coarse cells that a circle crosses.
+REFINE = 16
+# Refine crossed coarse cells when their points outnumber the added fine cells this many times.
+REFINE_GAIN = 4
 # Cells closer than this (metres) to a circle are tested point by point.
 MARGIN = 1e-3
 
@@ -79,89 +83,124 @@ def _first_step(radii: list[float], holds) -> F.Column:
     return out.cast("int")
 
 
+def _with_bounds(df: DataFrame, ix: str, iy: str, size: float, rs: list[float], prefix: str) -> DataFrame:
+    """Add the first steps at which a centre's circle may touch (``{prefix}touch``) and surely
+    holds (``{prefix}whole``) the square cell (``ix``, ``iy``) of side ``size``."""
+    x0, x1 = F.col(ix) * size, (F.col(ix) + 1) * size
+    y0, y1 = F.col(iy) * size, (F.col(iy) + 1) * size
+    ddx = F.greatest(x0 - F.col("cx"), F.lit(0.0), F.col("cx") - x1)
+    ddy = F.greatest(y0 - F.col("cy"), F.lit(0.0), F.col("cy") - y1)
+    fdx = F.greatest(F.abs(F.col("cx") - x0), F.abs(F.col("cx") - x1))
+    fdy = F.greatest(F.abs(F.col("cy") - y0), F.abs(F.col("cy") - y1))
+    df = df.withColumns({"_dmin": F.sqrt(ddx * ddx + ddy * ddy), "_dmax": F.sqrt(fdx * fdx + fdy * fdy)})
+    margin = F.lit(MARGIN)
+    return df.withColumns({
+        f"{prefix}whole": _first_step(rs, lambda r: F.col("_dmax") <= r - margin),
+        f"{prefix}touch": _first_step(rs, lambda r: F.col("_dmin") <= r + margin),
+    }).drop("_dmin", "_dmax")
+
+
+def _spans(df: DataFrame, key: tuple[str, ...], start: str, stop: str, weight: str,
+           n_steps: int) -> DataFrame:
+    """Step events of weights held from step ``start`` up to (not including) ``stop``."""
+    spans = df.where(F.col(start) < F.col(stop)).groupBy(*key, start, stop).agg(
+        F.sum(weight).alias("_w"))
+    ends = F.array(F.struct(F.col(start).alias("step"), F.col("_w").alias("delta")),
+                   F.struct(F.col(stop).alias("step"), (-F.col("_w")).alias("delta")))
+    return spans.select(*key, F.inline(ends)).where(F.col("step") <= n_steps)
+
+
 def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
-                  key: tuple[str, ...], cells_per_radius: int = CELLS_PER_RADIUS) -> DataFrame:
+                  key: tuple[str, ...], cells_per_radius: int = CELLS_PER_RADIUS,
+                  refine: int = REFINE, refine_gain: float = REFINE_GAIN) -> DataFrame:
     """Points within each radius of each centre: ``*key, step, distance, count``.
 
     ``centres`` has ``key`` columns and ``cx, cy``; ``points`` has ``x, y`` and optionally a
     ``weight`` (default 1 per row). ``radii`` must be ascending; ``radii[i - 1]`` is the
     radius of step ``i``. Every centre gets a row per step, 0 when no point is in range.
 
-    Counts are cumulative in the step, so each (centre, cell) and (centre, position) pair
-    contributes once, at the first step that holds it, and a running sum over the steps of
-    each centre gives the counts: a cell adds its total from the first step whose circle
-    holds the whole cell; a position of a crossed cell adds its weight from the first step
-    whose circle holds it until that whole-cell step.
+    Two cell levels: coarse cells of ``r_max / cells_per_radius`` find the cells in range of
+    each centre, and each coarse cell a circle crosses is looked at through its fine cells
+    (``refine`` per side). Counts are cumulative in the step: a coarse cell adds its total
+    from the first step whose circle holds it whole; a fine cell of a crossed coarse cell adds
+    its total from its own whole step until the coarse one; a point of a crossed fine cell
+    adds its weight from the first step that holds it until the fine (or coarse) whole step.
+    A running sum over each centre's steps gives the counts. Only the point probes grow with
+    the number of points, and only for fine cells that a circle crosses. The fine level is
+    used when the points of crossed coarse cells outnumber the fine cells it adds
+    ``refine_gain`` times; otherwise points of crossed coarse cells are probed directly.
     """
     steps = [(i + 1, float(r)) for i, r in enumerate(radii)]
     n_steps = len(steps)
     r_max = max((r for _, r in steps), default=0.0)
-    g = r_max / cells_per_radius if r_max > 0 else 1.0
-    span = cells_per_radius + 2  # coarse tile side, in cells, so 3 x 3 tiles cover r_max
+    h = (r_max / (cells_per_radius * refine)) if r_max > 0 else 1.0  # fine cell side
+    g = h * refine  # coarse cell side
+    span = cells_per_radius + 2  # coarse tile side, in coarse cells, so 3 x 3 tiles cover r_max
     rs = [r for _, r in steps]
-    margin = F.lit(MARGIN)
 
     if "weight" not in points.columns:
         points = points.withColumn("weight", F.lit(1).cast("bigint"))
     pts = points.select("x", "y", F.col("weight").alias("w")).withColumns({
-        "gx": F.floor(F.col("x") / g), "gy": F.floor(F.col("y") / g),
+        "fx": F.floor(F.col("x") / h), "fy": F.floor(F.col("y") / h),
+    })
+    # Fine and coarse cell totals, combined map-side; both are bounded by the covered area.
+    fine = pts.groupBy("fx", "fy").agg(F.sum("w").alias("n")).withColumns({
+        "gx": F.floor(F.col("fx") / refine), "gy": F.floor(F.col("fy") / refine),
     })
-    cells = pts.groupBy("gx", "gy").agg(F.sum("w").alias("n")).withColumns({
+    fine = materialize(fine)
+    coarse = fine.groupBy("gx", "gy").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("nf")).withColumns({
         "tx": F.floor(F.col("gx") / span), "ty": F.floor(F.col("gy") / span),
     })
 
     unit = F.sequence(F.lit(-1), F.lit(1))
     c = centres.select(*key, "cx", "cy").withColumns({
-        "_tx": F.floor(F.floor(F.col("cx") / g) / span), "_ty": F.floor(F.floor(F.col("cy") / g) / span),
+        "_tx": F.floor(F.floor(F.floor(F.col("cx") / h) / refine) / span),
+        "_ty": F.floor(F.floor(F.floor(F.col("cy") / h) / refine) / span),
     })
     c = (c.withColumn("_dx", F.explode(unit)).withColumn("_dy", F.explode(unit))
           .withColumns({"tx": F.col("_tx") + F.col("_dx"), "ty": F.col("_ty") + F.col("_dy")})
           .drop("_tx", "_ty", "_dx", "_dy"))
-    near = cells.join(broadcast_if_small(c), ["tx", "ty"], "inner")
-
-    # Distance from the centre to the nearest and farthest point of the cell rectangle.
-    x0, x1 = F.col("gx") * g, (F.col("gx") + 1) * g
-    y0, y1 = F.col("gy") * g, (F.col("gy") + 1) * g
-    ddx = F.greatest(x0 - F.col("cx"), F.lit(0.0), F.col("cx") - x1)
-    ddy = F.greatest(y0 - F.col("cy"), F.lit(0.0), F.col("cy") - y1)
-    fdx = F.greatest(F.abs(F.col("cx") - x0), F.abs(F.col("cx") - x1))
-    fdy = F.greatest(F.abs(F.col("cy") - y0), F.abs(F.col("cy") - y1))
-    near = near.withColumns({"dmin": F.sqrt(ddx * ddx + ddy * ddy), "dmax": F.sqrt(fdx * fdx + fdy * fdy)})
-    dmin, dmax = F.col("dmin"), F.col("dmax")
-    near = near.select(
-        *key, "cx", "cy", "gx", "gy", "n",
-        # First step whose circle surely holds the whole cell, and first that may touch it.
-        _first_step(rs, lambda r: dmax <= r - margin).alias("s_whole"),
-        _first_step(rs, lambda r: dmin <= r + margin).alias("s_touch"),
-    )
-
-    # Materialised: both branches below read it, and its size is centres x cells in range,
-    # which does not grow with the number of points.
-    near = materialize(near)
-    whole = near.where(F.col("s_whole") <= n_steps).groupBy(*key, F.col("s_whole").alias("step")).agg(
-        F.sum("n").alias("delta"))
-
-    crossed = keep_where(near, F.col("s_touch") < F.col("s_whole"),
-                         [*key, "cx", "cy", "gx", "gy", "s_whole"])
-    if is_small(crossed):
+    near = _with_bounds(coarse.join(broadcast_if_small(c), ["tx", "ty"], "inner"), "gx", "gy", g, rs, "c_")
+    # Materialised: read twice below; its size is centres x coarse cells in range.
+    near = materialize(near.select(*key, "cx", "cy", "gx", "gy", "n", "nf", "c_whole", "c_touch"))
+    whole = near.where(F.col("c_whole") <= n_steps).select(
+        *key, F.col("c_whole").alias("step"), F.col("n").alias("delta"))
+
+    crossed = keep_where(near, F.col("c_touch") < F.col("c_whole"),
+                         [*key, "cx", "cy", "gx", "gy", "n", "nf", "c_whole"])
+    # Refine only where it pays: when the points of crossed coarse cells clearly outnumber
+    # the fine cells the refinement would add (one small aggregate, read back).
+    load = crossed.agg(F.sum("n").alias("points"), F.sum("nf").alias("fine")).first()
+    refined = bool(load["points"]) and load["points"] > refine_gain * (load["fine"] or 0)
+    if refined:
+        sub = _with_bounds(crossed.drop("n", "nf").join(fine, ["gx", "gy"], "inner"), "fx", "fy", h, rs, "f_")
+        sub = sub.withColumn("f_end", F.least("f_whole", "c_whole"))
+        sub = materialize(sub.select(*key, "cx", "cy", "fx", "fy", "n", "c_whole", "f_whole", "f_touch", "f_end"))
+        fine_events = _spans(sub, key, "f_whole", "c_whole", "n", n_steps)
+        probe = keep_where(sub, F.col("f_touch") < F.col("f_end"), [*key, "cx", "cy", "fx", "fy", "f_end"])
+        cell = ["fx", "fy"]
+    else:
+        fine_events = None
+        probe = crossed.select(*key, "cx", "cy", "gx", "gy", F.col("c_whole").alias("f_end"))
+        pts = pts.withColumns({"gx": F.floor(F.col("fx") / refine), "gy": F.floor(F.col("fy") / refine)})
+        cell = ["gx", "gy"]
+    if is_small(probe):
         # Points probe the broadcast list of (centre, crossed cell) where they lie: no
         # shuffle of points, and a hot position is spread over the scan's tasks.
-        opened = pts.join(F.broadcast(crossed), ["gx", "gy"], "inner")
+        opened = pts.join(F.broadcast(probe), cell, "inner")
     else:
         # Too many crossed cells to broadcast: collapse duplicate positions first, so the
         # shuffle join carries one weighted row per distinct position.
-        pos = pts.groupBy("gx", "gy", "x", "y").agg(F.sum("w").alias("w"))
-        opened = crossed.join(pos, ["gx", "gy"], "inner")
+        pos = pts.groupBy(*cell, "x", "y").agg(F.sum("w").alias("w"))
+        opened = probe.join(pos, cell, "inner")
     opened = opened.withColumn("d", _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy")))
-    opened = opened.select(*key, "w", "s_whole", _first_step(rs, lambda r: F.col("d") <= r).alias("s_in"))
-    spans = opened.where(F.col("s_in") < F.col("s_whole")).groupBy(*key, "s_in", "s_whole").agg(
-        F.sum("w").alias("w"))
-    # A span adds its weight from s_in and takes it off again at s_whole.
-    ends = F.array(F.struct(F.col("s_in").alias("step"), F.col("w").alias("delta")),
-                   F.struct(F.col("s_whole").alias("step"), (-F.col("w")).alias("delta")))
-    events = spans.select(*key, F.inline(ends)).where(F.col("step") <= n_steps)
-
-    deltas = whole.unionByName(events).groupBy(*key, "step").agg(F.sum("delta").alias("delta"))
+    opened = opened.select(*key, "w", "f_end", _first_step(rs, lambda r: F.col("d") <= r).alias("s_in"))
+    point_events = _spans(opened, key, "s_in", "f_end", "w", n_steps)
+
+    events = whole.unionByName(point_events)
+    if fine_events is not None:
+        events = events.unionByName(fine_events)
+    deltas = events.groupBy(*key, "step").agg(F.sum("delta").alias("delta"))
     step_rows = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(r).alias("distance"))
                           for i, r in steps])
     grid = centres.select(*key).withColumn("s", F.explode(step_rows)).select(
