@@ -147,7 +147,6 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
     fine = pts.groupBy("fx", "fy").agg(F.sum("w").alias("n")).withColumns({
         "gx": F.floor(F.col("fx") / refine), "gy": F.floor(F.col("fy") / refine),
     })
-    fine = materialize(fine)
     coarse = fine.groupBy("gx", "gy").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("nf")).withColumns({
         "tx": F.floor(F.col("gx") / span), "ty": F.floor(F.col("gy") / span),
     })
@@ -173,7 +172,8 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
     load = crossed.agg(F.sum("n").alias("points"), F.sum("nf").alias("fine")).first()
     refined = bool(load["points"]) and load["points"] > refine_gain * (load["fine"] or 0)
     if refined:
-        sub = _with_bounds(crossed.drop("n", "nf").join(fine, ["gx", "gy"], "inner"), "fx", "fy", h, rs, "f_")
+        sub = _with_bounds(crossed.drop("n", "nf").join(materialize(fine), ["gx", "gy"], "inner"),
+                           "fx", "fy", h, rs, "f_")
         sub = sub.withColumn("f_end", F.least("f_whole", "c_whole"))
         sub = materialize(sub.select(*key, "cx", "cy", "fx", "fy", "n", "c_whole", "f_whole", "f_touch", "f_end"))
         fine_events = _spans(sub, key, "f_whole", "c_whole", "n", n_steps)
