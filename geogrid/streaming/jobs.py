@@ -48,12 +48,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def trip_record_stream(spark: SparkSession, source: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, schema=None) -> DataFrame:
     """Stream the Parquet trip records under ``source`` (a folder, or one file).
 
-    The schema is read once from the data, as a streaming source needs it fixed.
+    A streaming source needs a fixed schema: pass ``schema`` for a landing folder that may
+    start empty; otherwise it is read once from the files already there.
     """
-    schema = spark.read.parquet(source).schema
+    schema = schema if schema is not None else spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
