@@ -12,9 +12,9 @@ from geogrid.operators import raster
 from geogrid.plans import colocation, landmarks, overlay_map
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
