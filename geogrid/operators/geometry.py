@@ -86,9 +86,7 @@ def ring_moments(ring: Column) -> Column:
             (acc.getField("ly") + seg * (ay + by) / 2).alias("ly"),
         )
 
-    idx = F.sequence(F.lit(0), F.size(ring) - 2)
-    folded = F.aggregate(idx, init, lambda acc, i: step(acc, F.get(ring, i), F.get(ring, i + 1)))
-    return F.when(F.size(ring) >= 2, folded).when(F.size(ring) == 1, init)
+    return F.when(F.size(ring) == 1, init).otherwise(_edge_fold(ring, init, step))
 
 
 def contains_point(ring: Column, px: Column, py: Column) -> Column:
@@ -104,9 +102,11 @@ def contains_point(ring: Column, px: Column, py: Column) -> Column:
 
 
 def classified_rings(vertices: DataFrame) -> DataFrame:
-    """Closed polygon rings with their role: ``file_name, record_no, part, ring, area, owner``.
+    """Closed polygon rings with their role.
 
-    ``area`` is the signed shoelace area in (lon, lat). ``owner`` is the part number of the
+    Columns: ``file_name, record_no, part, ring, m, area, owner, is_hole``. ``m`` holds the
+    ring's shoelace sums (``ring_moments``) and ``area`` the signed shoelace area in
+    (lon, lat). ``owner`` is the part number of the
     outer ring the ring belongs to (its own part for outer rings and for holes that no outer
     ring contains). The hole test joins a record's holes with its outer rings only.
     """
