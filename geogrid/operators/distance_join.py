@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geogrid.functions.frames import keep_where
-from geogrid.operators.sizing import broadcast_if_small, is_small
+from geogrid.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, is_small
 from geogrid.tables import materialize
 
 # Cells per largest radius: the coarse grid of radius_counts has cells of r_max / CELLS_PER_RADIUS.
@@ -112,7 +112,8 @@ def _spans(df: DataFrame, key: tuple[str, ...], start: str, stop: str, weight: s
 
 def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
                   key: tuple[str, ...], cells_per_radius: int = CELLS_PER_RADIUS,
-                  refine: int = REFINE, refine_gain: float = REFINE_GAIN) -> DataFrame:
+                  refine: int = REFINE, refine_gain: float = REFINE_GAIN,
+                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Points within each radius of each centre: ``*key, step, distance, count``.
 
     ``centres`` has ``key`` columns and ``cx, cy``; ``points`` has ``x, y`` and optionally a
@@ -129,6 +130,7 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
     the number of points, and only for fine cells that a circle crosses. The fine level is
     used when the points of crossed coarse cells outnumber the fine cells it adds
     ``refine_gain`` times; otherwise points of crossed coarse cells are probed directly.
+    Lists of at most ``broadcast_rows`` rows are broadcast; longer ones are shuffle-joined.
     """
     steps = [(i + 1, float(r)) for i, r in enumerate(radii)]
     n_steps = len(steps)
@@ -159,7 +161,8 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
     c = (c.withColumn("_dx", F.explode(unit)).withColumn("_dy", F.explode(unit))
           .withColumns({"tx": F.col("_tx") + F.col("_dx"), "ty": F.col("_ty") + F.col("_dy")})
           .drop("_tx", "_ty", "_dx", "_dy"))
-    near = _with_bounds(coarse.join(broadcast_if_small(c), ["tx", "ty"], "inner"), "gx", "gy", g, rs, "c_")
+    near = _with_bounds(coarse.join(broadcast_if_small(c, broadcast_rows), ["tx", "ty"], "inner"),
+                        "gx", "gy", g, rs, "c_")
     # Materialised: read twice below; its size is centres x coarse cells in range.
     near = materialize(near.select(*key, "cx", "cy", "gx", "gy", "n", "nf", "c_whole", "c_touch"))
     whole = near.where(F.col("c_whole") <= n_steps).select(
@@ -184,7 +187,7 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
         probe = crossed.select(*key, "cx", "cy", "gx", "gy", F.col("c_whole").alias("f_end"))
         pts = pts.withColumns({"gx": F.floor(F.col("fx") / refine), "gy": F.floor(F.col("fy") / refine)})
         cell = ["gx", "gy"]
-    if is_small(probe):
+    if is_small(probe, broadcast_rows):
         # Points probe the broadcast list of (centre, crossed cell) where they lie: no
         # shuffle of points, and a hot position is spread over the scan's tasks.
         opened = pts.join(F.broadcast(probe), cell, "inner")

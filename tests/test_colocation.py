@@ -42,15 +42,16 @@ xy = st.tuples(st.floats(-3000, 3000, allow_nan=False), st.floats(-3000, 3000, a
 
 @settings(max_examples=12, deadline=None)
 @given(st.lists(xy, min_size=1, max_size=6), st.lists(xy, min_size=1, max_size=60),
-       st.floats(10, 3000), st.sampled_from([2, 8, 32]), st.sampled_from([0.0, 1e12]))
-def test_radius_counts_equal_brute_force(spark, centres, points, r_max, cells, gain):
+       st.floats(10, 3000), st.sampled_from([2, 8, 32]), st.sampled_from([0.0, 1e12]),
+       st.sampled_from([0, 2_000_000]))
+def test_radius_counts_equal_brute_force(spark, centres, points, r_max, cells, gain, bcast):
     radii = [r_max * i / 10 for i in range(1, 11)]
     # Repeat some points exactly and put one exactly on a circle.
     points = points + points[:3] + [(centres[0][0] + radii[4], centres[0][1])]
     c = _centres(spark, [(i, x, y) for i, (x, y) in enumerate(centres)])
     got = {(r.id, r.step): r["count"] for r in
            radius_counts(c, _points(spark, points).select("x", "y"), radii, ("id",), cells,
-                         refine_gain=gain).collect()}
+                         refine_gain=gain, broadcast_rows=bcast).collect()}
     for i, (cx, cy) in enumerate(centres):
         for s, r in enumerate(radii, start=1):
             want = sum(1 for x, y in points if math.sqrt((x - cx) ** 2 + (y - cy) ** 2) <= r)
