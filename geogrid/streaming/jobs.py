@@ -77,7 +77,8 @@ def start_trip_ingest(records: DataFrame, out_dir: str,
     """
     trigger = trigger or {"availableNow": True}
     use_rocksdb_state(records.sparkSession)
-    typed = parse_trips(records, keep=("record_id", "uploaded_at")).dropDuplicates(["record_id"])
+    typed = parse_trips(records, keep=("record_id", "uploaded_at")).dropDuplicates(["record_id"]).select(
+        "record_id", "pickup_ts", "lon", "lat", "uploaded_at")
     q1 = (_writer(typed, posixpath.join(out_dir, "_checkpoints", "trips"), trigger)
           .format("parquet").outputMode("append").start(posixpath.join(out_dir, "trips")))
     q2 = (_writer(trip_rejects(records), posixpath.join(out_dir, "_checkpoints", "rejects"), trigger)
