@@ -59,3 +59,16 @@ def test_map_has_no_full_canvas(spark, data_root):
 def test_hot_cells_scan_only_the_two_text_fields(spark, data_root):
     plan = _plan(hot_cells.hot_cell_report(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<pickup_time:string,pickup_point:string>" in plan
+
+
+def test_hot_zones_never_shuffle_trips(spark, data_root):
+    plan = _plan(hot_zones.hot_zone_report(spark, os.path.join(data_root, "sf0.001")))
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line and "Broadcast" not in line]
+    assert exchanges and all("rectangle" in line for line in exchanges)
+    assert "BroadcastHashJoin" in plan
+
+
+def test_distance_join_broadcasts_the_landmarks(spark, data_root):
+    plan = _plan(colocation.distance_join(spark, os.path.join(data_root, "sf0.001")))
+    assert "BroadcastHashJoin" in plan
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
