@@ -176,7 +176,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
             states, payload = coder.encode(ids)
             row = (file_no, block_no, first, len(ids), [d[0] for d in docs], [len(d[1]) // 4 for d in docs],
                    states, payload, zlib.crc32(payload, zlib.crc32(states)))
-            return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_SCHEMA.split(", ")])
+            return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_SCHEMA.split(",")])
 
         for batch in batches:
             for doc in zip(batch["doc_id"].tolist(), batch["ids"]):

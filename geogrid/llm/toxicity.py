@@ -135,7 +135,7 @@ def learn_beginnings(sample: DataFrame) -> tuple[str, ...]:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[bool(toxic)].update(_beginnings(text))
         marks = list(seen[True] | seen[False])
-        yield pd.DataFrame({"mark": marks, "toxic": [seen[True][m] for m in marks], "clean": [seen[False][m] for m in marks]})
+        yield pd.DataFrame({"mark": pd.Series(marks, dtype="object"), "toxic": [seen[True][m] for m in marks], "clean": [seen[False][m] for m in marks]})
 
     toxic_rows = sample.where("toxic").count()
     least = max(3, round(LEAST_SUPPORT * toxic_rows))
