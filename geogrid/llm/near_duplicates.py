@@ -13,11 +13,10 @@ and large sets differently:
 
 A set counts as small while listing its subsets costs less than its share of the lists.
 
-Lists are scanned three times. First every set is compared with the one set that leads most of its
-lists, then again with the most central one, which has the fewest shingles of its own: this joins
-large groups of copies with two comparisons per member. Last, all pairs of a list that are still
-in different components, and whose sizes, positions and unshared shingles allow a link, are
-compared exactly. No pair of different texts that could link is left out.
+Lists are scanned twice. First every set is compared with the one set that leads most of its lists,
+which joins large groups of copies with one comparison per member. Then all pairs of a list that
+are still in different components, and whose sizes and shared entries allow a link, are compared
+exactly. No pair of different texts that could link is left out.
 
 Defined results: null texts and texts without words have no shingles and link with nothing;
 repeated texts link; an empty table gives an empty result.
@@ -32,12 +31,13 @@ from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geogrid.llm.components import components
 from geogrid.llm.shingles import shingle_rows, word_hashes
 from geogrid.llm.words import slices
+from geogrid.operators.sizing import broadcast_if_small
 from geogrid.tables import fresh_path, materialize, read_table
 
 # Similarity of at least SHARE / WHOLE.
@@ -48,7 +48,7 @@ COMMON_SHARE = 2.0**-19
 # What one entry of an inverted list costs, relative to one listed subset: it is compared.
 LIST_COST = 8
 
-SETS = "class_hash binary, n_shingles int, subsets array<long>, firsts array<long>"
+SETS = "class_hash binary, n_shingles int, subsets array<long>, firsts array<long>, last_weight long"
 
 
 def overlap_needed(n: int, m: int) -> int:
@@ -127,8 +127,9 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     if n * WHOLE > SMALL * SHARE:  # may have a partner that isn't small
                         order = np.lexsort((found, commonness))[: prefix_length(n)]
                     rows.append((hashlib.blake2b(found.tobytes(), digest_size=16).digest(), n,
-                                 _subset_keys(found) if 0 < n <= SMALL else [], found[order]))
-            out = pd.DataFrame(rows, columns=["class_hash", "n_shingles", "subsets", "firsts"])
+                                 _subset_keys(found) if 0 < n <= SMALL else [], found[order],
+                                 commonness[order[-1]] if len(order) else 0))
+            out = pd.DataFrame(rows, columns=["class_hash", "n_shingles", "subsets", "firsts", "last_weight"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
@@ -144,6 +145,10 @@ def _enough(shared: Column, total: Column) -> Column:
     return shared * (SHARE + WHOLE) >= total * SHARE
 
 
+def _prefix_length(n: Column) -> Column:
+    return n - F.ceil(n * SHARE / WHOLE) + 1
+
+
 def _subset_links(sets: DataFrame) -> DataFrame:
     """Links that a shared subset proves: each holder with the least one of the other size."""
     rows = sets.select("a", F.explode("subsets").alias("key"))
@@ -157,10 +162,18 @@ def _subset_links(sets: DataFrame) -> DataFrame:
 
 
 def _lists(sets: DataFrame) -> DataFrame:
-    """Entries (key, a, n, at) of the inverted lists with more than one set."""
-    rows = sets.select("a", F.col("n_shingles").alias("n"), F.posexplode("firsts").alias("at", "key"))
-    shared = rows.groupBy("key").agg(F.count("*").alias("length"), F.min("a").alias("lead")).where("length > 1")
-    return materialize(rows.join(shared.drop("length"), "key"))
+    """Entries (key, a, n, last, ...) of the inverted lists with more than one set.
+
+    ``lead`` is the least set of a list and ``alone`` the number of a set's entries that no
+    other set has.
+    """
+    last = F.struct("last_weight", F.element_at("firsts", -1).alias("last"))
+    rows = sets.select("a", F.col("n_shingles").alias("n"), last.alias("last"), F.explode("firsts").alias("key"))
+    same = Window.partitionBy("key")
+    rows = rows.withColumns({"length": F.count("*").over(same), "lead": F.min("a").over(same)})
+    entries = materialize(rows.where("length > 1").drop("length"))
+    shared = entries.groupBy("a").agg((_prefix_length(F.first("n")) - F.count("*")).alias("alone"))
+    return materialize(entries.join(shared, "a"))
 
 
 def _full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,44 +188,40 @@ def _full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(texts.mapInPandas(full, "a long, shingles array<long>"))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) whose shingle sets are similar enough, counted exactly."""
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of documents whose shingle sets are similar enough, counted exactly."""
+    sets = _full_sets(pairs.select("a").union(pairs.select("b")), docs)
     other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("others"))
     shared = F.size(F.array_intersect("shingles", "others"))
     both = F.size("shingles") + F.size("others")
     return pairs.join(sets, "a").join(other, "b").where(_enough(shared, both)).select("a", "b")
 
 
-def _with_parts(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """List entries with the component of their set, of lists that hold more than one."""
-    parts = components(links).withColumnRenamed("node", "a")
-    labelled = entries.join(parts, "a", "left").withColumn("part", F.coalesce("component", "a")).drop("component")
-    mixed = labelled.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    return materialize(labelled.join(mixed.select("key"), "key", "left_semi"))
-
-
-def _unshared(sets: DataFrame) -> DataFrame:
-    """(a, own): how many shingles of each set no other one of ``sets`` has."""
-    keys = sets.select("a", F.explode("shingles").alias("key"))
-    alone = keys.groupBy("key").agg(F.min("a").alias("a"), F.count("*").alias("sets")).where("sets = 1")
-    return alone.groupBy("a").agg(F.count("*").alias("own"))
+def _leads(lists: DataFrame) -> DataFrame:
+    """For each set (a), the one set (b) that leads most of its lists, if they may link."""
+    shared = lists.where("a != lead").groupBy("a", "lead").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+    best = shared.groupBy("a").agg(F.max_by(F.struct(F.col("lead").alias("b"), "shared", "n"), F.struct("shared", -F.col("lead"))).alias("c"))
+    best = best.select("a", "c.*").where(_enough(F.col("shared") + F.col("n") - _prefix_length(F.col("n")), F.col("n") * 2))
+    return materialize(best.select("a", "b"))
 
 
-def _best_leads(entries: DataFrame) -> DataFrame:
-    """For each set (a), the one set (b) that leads most of its lists."""
-    shared = entries.where("a != lead").groupBy("a", "lead").agg(F.count("*").alias("shared"))
-    return materialize(shared.groupBy("a").agg(F.max_by("lead", F.struct("shared", -F.col("lead"))).alias("b")))
-
-
-def _open_pairs(entries: DataFrame) -> DataFrame:
-    """All pairs (a, b) of list entries that may link and aren't connected yet."""
+def _open_pairs(lists: DataFrame, links: DataFrame) -> DataFrame:
+    """All pairs (a, b) of list entries that may link and that ``links`` doesn't connect."""
+    parts = components(links).withColumnRenamed("node", "a")
+    entries = lists.join(parts, "a", "left").withColumn("part", F.coalesce("component", "a")).drop("component", "lead")
+    mixed = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    entries = materialize(entries.join(mixed.select("key"), "key", "left_semi"))
     x, y = entries.alias("x"), entries.alias("y")
     total = F.col("x.n") + F.col("y.n")
-    after = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
+    # Of the set whose entries end first, every shared shingle up to there is a shared entry.
+    first = F.col("x.last") <= F.col("y.last")
+    most = F.when(first, F.col("x.n") - F.col("x.alone")).otherwise(F.col("y.n") - F.col("y.alone"))
+    behind = F.when(first, F.col("x.n") - _prefix_length(F.col("x.n"))).otherwise(F.col("y.n") - _prefix_length(F.col("y.n")))
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.part") != F.col("y.part"))
-                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.greatest("x.n", "y.n") > SMALL)
-                   & _enough(F.least("x.most", "y.most"), total) & _enough(after + F.least("x.at", "y.at"), total))
-    return materialize(pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
+                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.greatest("x.n", "y.n") > SMALL) & _enough(most, total))
+    pairs = pairs.groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b")).agg(
+        F.count("*").alias("shared"), F.first(behind).alias("behind"), F.first(total).alias("total"))
+    return materialize(pairs.where(_enough(F.col("shared") + F.col("behind"), F.col("total"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -224,23 +233,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = rows.where("n_shingles > 0").groupBy("class_hash").agg(F.min("doc_id").alias("a"))
     members = materialize(rows.select("doc_id", "n_shingles", "class_hash").join(classes, "class_hash", "left")
                           .select("doc_id", "n_shingles", F.coalesce("a", "doc_id").alias("a")))
-    sets = rows.withColumnRenamed("doc_id", "a").join(members.where("a = doc_id").select("a"), "a", "left_semi")
+    copies = members.where("a != doc_id").select(F.col("doc_id").alias("a")).distinct()
+    sets = rows.withColumnRenamed("doc_id", "a").join(broadcast_if_small(copies), "a", "left_anti")
     lists = _lists(sets.where(F.size("firsts") > 0))
-
-    best = _best_leads(lists)
-    compared = _linked(best, _full_sets(best.select("a").union(best.select("b")), docs))
-    links = materialize(compared.unionAll(_subset_links(sets)))
-
-    entries = _with_parts(lists.drop("lead"), links)
-    full = _full_sets(entries.select("a"), docs)
-    entries = materialize(entries.join(_unshared(full), "a", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))))
-    central = entries.groupBy("key").agg(F.max_by(F.struct(F.col("a").alias("lead"), F.col("part").alias("lead_part")),
-                                                  F.struct("most", -F.col("a"))).alias("c")).select("key", "c.*")
-    best = _best_leads(entries.join(central, "key").where("part != lead_part"))
-    links = materialize(links.unionAll(_linked(best, full)))
-
-    rest = _open_pairs(_with_parts(entries.drop("part"), links))
-    parts = components(links.unionAll(_linked(rest, full)))
+    links = materialize(_linked(_leads(lists), docs).unionAll(_subset_links(sets)))
+    parts = components(links.unionAll(_linked(_open_pairs(lists, links), docs)))
     least = parts.select(F.col("node").alias("a"), "component")
     return members.join(least, "a", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component", "a").alias("component_id"))
