@@ -184,7 +184,7 @@ def _full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
             found = [s.view(np.int64) for part in slices(batch["text"]) for s, _ in shingle_rows(*word_hashes(part))]
             yield pd.DataFrame({"a": batch["a"].to_numpy(), "shingles": found})
 
-    texts = docs.select(F.col("doc_id").alias("a"), "text").join(wanted.distinct(), "a", "left_semi")
+    texts = docs.select(F.col("doc_id").alias("a"), "text").join(broadcast_if_small(wanted.distinct()), "a", "left_semi")
     return materialize(texts.mapInPandas(full, "a long, shingles array<long>"))
 
 
