@@ -131,7 +131,8 @@ def codec(spark: SparkSession, tokenizer_path: str):
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary, key)
         for texts in batches:
-            yield pd.Series([ids for part in slices(texts) for ids in encoder.encode(part)], dtype="object")
+            for part in slices(texts):
+                yield pd.Series(encoder.encode(part), dtype="object")
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -143,9 +144,19 @@ def codec(spark: SparkSession, tokenizer_path: str):
 
 
 def with_round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """``docs`` with the ids of its texts and the text that they decode to."""
-    encode, decode = codec(docs.sparkSession, tokenizer_path)
-    return docs.withColumn("ids", encode(F.col(text))).withColumn("decoded", decode("ids"))
+    """``docs`` with the ids of its texts and the text that they decode to, from one pass in Python."""
+    vocabulary = ship_file(docs.sparkSession, tokenizer_path)
+    key = hashlib.sha256(vocabulary.value.encode()).hexdigest()
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(vocabulary, key)
+        for texts in batches:
+            for part in slices(texts):
+                ids = encoder.encode(part)
+                yield pd.DataFrame({"ids": ids, "decoded": pd.Series(map(encoder.decode, ids), dtype="object")})
+
+    return docs.withColumn("_coded", both(F.col(text))).select("*", "_coded.*").drop("_coded")
 
 
 def digests(encoded: DataFrame) -> DataFrame:

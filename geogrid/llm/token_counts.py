@@ -129,12 +129,10 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str) -> Colum
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memory = once_per_process(key, lambda: Memory(WordCounter(vocabulary.value).counts))
         for texts in batches:
-            out: list[int] = []
             for part in slices(texts):
                 words = [text_words(t) for t in part]
                 of = memory.learn(set().union(*words))
-                out += [sum(map(of, w)) for w in words]
-            yield pd.Series(out, dtype="int64")
+                yield pd.Series([sum(map(of, w)) for w in words], dtype="int64")
 
     return count(text)
 

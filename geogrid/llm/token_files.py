@@ -129,12 +129,10 @@ def library_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memory = once_per_process(key, build)
         for texts in batches:
-            out = []
             for part in slices(texts):
                 words = [text_words(t) for t in part]
                 of = memory.learn(set().union(*words))
-                out += [b"".join([*map(of, w), end]) for w in words]
-            yield pd.Series(out, dtype="object")
+                yield pd.Series([b"".join([*map(of, w), end]) for w in words], dtype="object")
 
     return encode(text)
 

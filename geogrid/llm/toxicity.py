@@ -101,12 +101,10 @@ def clause_weight(text: Column, grammar: Grammar) -> Column:
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         memory = Memory(lambda words: map(grammar.symbols, words))
         for texts in batches:
-            out = []
             for part in slices(texts):
                 words = [t.split() for t in part]
                 of = memory.learn(set().union(*words))
-                out += [grammar.weight(b"".join(map(of, w))) for w in words]
-            yield pd.Series(out, dtype="float64")
+                yield pd.Series([grammar.weight(b"".join(map(of, w))) for w in words], dtype="float64")
 
     return weigh(text)
 

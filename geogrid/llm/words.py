@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 SLICE_CHARS = 1_000_000
-MAX_ENTRIES = 400_000
+MAX_ENTRIES = 200_000
 
 # Python's split() also splits at these four, which are no white space in Unicode.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
