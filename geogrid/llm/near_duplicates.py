@@ -15,7 +15,7 @@ A set counts as small while listing its subsets costs less than its share of the
 
 Lists are scanned twice. First every set is compared with the one set that leads most of its lists,
 which joins large groups of copies with one comparison per member. Then all pairs of a list that
-are still in different components, and whose sizes and shared entries allow a link, are compared
+are still in different components, and whose sizes and positions allow a link, are compared
 exactly. No pair of different texts that could link is left out.
 
 Defined results: null texts and texts without words have no shingles and link with nothing;
@@ -48,7 +48,7 @@ COMMON_SHARE = 2.0**-19
 # What one entry of an inverted list costs, relative to one listed subset: it is compared.
 LIST_COST = 8
 
-SETS = "class_hash binary, n_shingles int, subsets array<long>, firsts array<long>, last_weight long"
+SETS = "class_hash binary, n_shingles int, subsets array<long>, firsts array<long>"
 
 
 def overlap_needed(n: int, m: int) -> int:
@@ -127,9 +127,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
                     if n * WHOLE > SMALL * SHARE:  # may have a partner that isn't small
                         order = np.lexsort((found, commonness))[: prefix_length(n)]
                     rows.append((hashlib.blake2b(found.tobytes(), digest_size=16).digest(), n,
-                                 _subset_keys(found) if 0 < n <= SMALL else [], found[order],
-                                 commonness[order[-1]] if len(order) else 0))
-            out = pd.DataFrame(rows, columns=["class_hash", "n_shingles", "subsets", "firsts", "last_weight"])
+                                 _subset_keys(found) if 0 < n <= SMALL else [], found[order]))
+            out = pd.DataFrame(rows, columns=["class_hash", "n_shingles", "subsets", "firsts"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
@@ -162,18 +161,11 @@ def _subset_links(sets: DataFrame) -> DataFrame:
 
 
 def _lists(sets: DataFrame) -> DataFrame:
-    """Entries (key, a, n, last, ...) of the inverted lists with more than one set.
-
-    ``lead`` is the least set of a list and ``alone`` the number of a set's entries that no
-    other set has.
-    """
-    last = F.struct("last_weight", F.element_at("firsts", -1).alias("last"))
-    rows = sets.select("a", F.col("n_shingles").alias("n"), last.alias("last"), F.explode("firsts").alias("key"))
+    """Entries (key, a, n, at, lead) of the inverted lists with more than one set; ``lead`` is the least one."""
+    rows = sets.select("a", F.col("n_shingles").alias("n"), F.posexplode("firsts").alias("at", "key"))
     same = Window.partitionBy("key")
     rows = rows.withColumns({"length": F.count("*").over(same), "lead": F.min("a").over(same)})
-    entries = materialize(rows.where("length > 1").drop("length"))
-    shared = entries.groupBy("a").agg((_prefix_length(F.first("n")) - F.count("*")).alias("alone"))
-    return materialize(entries.join(shared, "a"))
+    return materialize(rows.where("length > 1").drop("length"))
 
 
 def _full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -212,16 +204,14 @@ def _open_pairs(lists: DataFrame, links: DataFrame) -> DataFrame:
     mixed = entries.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     entries = materialize(entries.join(mixed.select("key"), "key", "left_semi"))
     x, y = entries.alias("x"), entries.alias("y")
-    total = F.col("x.n") + F.col("y.n")
-    # Of the set whose entries end first, every shared shingle up to there is a shared entry.
-    first = F.col("x.last") <= F.col("y.last")
-    most = F.when(first, F.col("x.n") - F.col("x.alone")).otherwise(F.col("y.n") - F.col("y.alone"))
-    behind = F.when(first, F.col("x.n") - _prefix_length(F.col("x.n"))).otherwise(F.col("y.n") - _prefix_length(F.col("y.n")))
+    # Sets that share enough have a common entry before either of them runs out of shingles to miss.
+    need = F.ceil((F.col("x.n") + F.col("y.n")) * SHARE / (SHARE + WHOLE))
+    after = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.a") < F.col("y.a")) & (F.col("x.part") != F.col("y.part"))
-                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.greatest("x.n", "y.n") > SMALL) & _enough(most, total))
-    pairs = pairs.groupBy(F.col("x.a").alias("a"), F.col("y.a").alias("b")).agg(
-        F.count("*").alias("shared"), F.first(behind).alias("behind"), F.first(total).alias("total"))
-    return materialize(pairs.where(_enough(F.col("shared") + F.col("behind"), F.col("total"))).select("a", "b"))
+                   & _sizes_fit(F.col("x.n"), F.col("y.n")) & (F.greatest("x.n", "y.n") > SMALL)
+                   & (F.col("x.n") - F.col("x.at") >= need) & (F.col("y.n") - F.col("y.at") >= need)
+                   & (after + F.least("x.at", "y.at") >= need))
+    return materialize(pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
