@@ -39,12 +39,12 @@ NEGATIONS = "not no never isn't aren't wasn't don't doesn't didn't nobody neithe
 REPORTS = "said says say wrote writes claimed claims called reported quoted alleged according".split()
 
 # Parts of a clause over word symbols, and what each multiplies the clause's weight by.
-REPORTED = rb"(?P<reported>r\w{0,4}?)?"
-NEGATED = rb"(?P<negated>n\w{0,2}?)?"
-AIMED = rb"(?P<aimed>y\w{0,3}?)?"
-INSULT = rb"(?P<insult>i+)(?P<after>\w{0,2}?y)?"
-THREAT = rb"(?P<threat>t\w{0,2}?y)"
-CLAUSE = re.compile(REPORTED + NEGATED + AIMED + b"(?:" + INSULT + b"|" + THREAT + b")")
+REPORTED = rb"(?P<reported>r[wy]{0,5}?)?"
+NEGATED = rb"(?P<negated>nw{0,2}?)?"
+AIMED = rb"(?P<aimed>yw{0,3}?)?"
+INSULT = rb"(?P<insult>i+)(?P<after>w{0,2}?y)?"
+THREAT = rb"(?P<threat>tw{0,2}?y)"
+CLAUSE = re.compile(REPORTED + AIMED + NEGATED + b"(?:" + INSULT + b"|" + THREAT + b")")
 WEIGHTS = {"reported": 0.5, "negated": 0.4, "aimed": 1.5, "after": 1.3, "threat": 1.5}
 
 SAMPLE_ROWS = 3000
