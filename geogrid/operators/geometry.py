@@ -160,6 +160,10 @@ def project_vertices(vertices: DataFrame) -> DataFrame:
     return vertices.withColumns({"x": F.when(y.isNotNull(), mercator_x("lon")), "y": y}).drop("lon", "lat")
 
 
+# Shapes whose area is a smaller share than this of their squared ring length are flat.
+FLAT = 1e-12
+
+
 def centroids(vertices: DataFrame) -> DataFrame:
     """Centroid in degrees of every shape: ``file_name, record_no, kind, lon, lat``.
 
@@ -194,7 +198,8 @@ def centroids(vertices: DataFrame) -> DataFrame:
     )
     weighted = poly.unionByName(lines)
     c = means.join(weighted, list(KEY), "left")
-    has_area = F.coalesce(F.col("A") != 0, F.lit(False))
+    # Rounding gives a collinear ring a tiny area, so the area is measured against the length.
+    has_area = F.coalesce(F.abs("A") > F.col("L") * F.col("L") * FLAT, F.lit(False))
     has_length = F.coalesce(F.col("L") > 0, F.lit(False))
     lon = (F.when(has_area, F.try_divide("Ax", "A"))
            .when(has_length, F.try_divide("Lx", "L")).otherwise(F.col("mx")))

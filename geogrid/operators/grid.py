@@ -40,6 +40,7 @@ class Grid:
 
 DAY_OF_MONTH_GRID = Grid()
 DAY_OF_YEAR_GRID = Grid(max_z=366, time_axis="day_of_year")
+HOUR_GRID = Grid(min_z=0, max_z=23, time_axis="hour")
 
 # Weight of every cell in the Gi* numerator: the size of a full 3 x 3 x 3 block.
 BLOCK_WEIGHT = 27
@@ -57,6 +58,8 @@ def time_index(ts: Column | str, axis: str) -> Column:
         return F.dayofmonth(ts)
     if axis == "day_of_year":
         return F.dayofyear(ts)
+    if axis == "hour":
+        return F.hour(ts)
     raise ValueError(f"unknown time axis {axis!r}")
 
 
@@ -92,6 +95,16 @@ def clip_to_grid(trips: DataFrame, grid: Grid = DAY_OF_MONTH_GRID) -> DataFrame:
     )
 
 
+def cell_flows(ends: DataFrame, grid: Grid = DAY_OF_MONTH_GRID) -> DataFrame:
+    """Trips per pair of cells, from ``lon, lat`` to ``to_lon, to_lat``, both inside the grid."""
+    cells = ends.select(
+        cell_index("lon", grid.step).alias("from_x"), cell_index("lat", grid.step).alias("from_y"),
+        cell_index("to_lon", grid.step).alias("to_x"), cell_index("to_lat", grid.step).alias("to_y"))
+    inside = (F.col("from_x").between(grid.min_x, grid.max_x) & F.col("from_y").between(grid.min_y, grid.max_y)
+              & F.col("to_x").between(grid.min_x, grid.max_x) & F.col("to_y").between(grid.min_y, grid.max_y))
+    return cells.where(inside).groupBy(*cells.columns).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def cell_counts(cells: DataFrame) -> DataFrame:
     """Trips per occupied cell: ``x, y, z, count``; repeated trip rows all count."""
     return cells.groupBy("x", "y", "z").agg(F.count(F.lit(1)).alias("count"))
@@ -100,20 +113,23 @@ def cell_counts(cells: DataFrame) -> DataFrame:
 def grid_moments(counts: DataFrame, grid: Grid = DAY_OF_MONTH_GRID) -> DataFrame:
     """Mean and population standard deviation of counts over all grid cells, empty included.
 
-    One row: ``n_cells, occupied, total, total_sq, mean, std``. ``avg``/``stddev_pop`` over
+    One row: ``n_cells, occupied, total, total_sq, mean, std``; ``total_sq`` is null beyond a bigint. ``avg``/``stddev_pop`` over
     the occupied cells would miss the empty ones, so the two sums are divided by the grid size.
     """
     n = float(grid.n_cells)
+    # A busy cell's squared count exceeds a bigint from three billion trips on.
+    wide = F.col("count").cast("decimal(19,0)")
+    square = (wide * wide).cast("decimal(38,0)")
     sums = counts.agg(
         F.count(F.lit(1)).alias("occupied"),
         F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum(F.col("count") * F.col("count")), F.lit(0)).cast("bigint").alias("total_sq"),
+        F.coalesce(F.sum(square), F.lit(0)).alias("total_sq"),
     )
     mean = F.col("total") / F.lit(n)
-    var = F.col("total_sq") / F.lit(n) - mean * mean
+    var = F.col("total_sq").cast("double") / F.lit(n) - mean * mean
     return sums.select(
         F.lit(grid.n_cells).cast("bigint").alias("n_cells"),
-        "occupied", "total", "total_sq",
+        "occupied", "total", F.col("total_sq").try_cast("bigint").alias("total_sq"),
         mean.alias("mean"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("std"),
     )

@@ -90,6 +90,9 @@ def distance_join(spark: SparkSession, tables_dir: str, r: float = 200.0) -> Dat
 
 def landmark_counts(centres: DataFrame, trips: DataFrame, radii: list[float]) -> DataFrame:
     """Trips within each radius of each landmark: ``file_name, record_no, step, distance, pickups``."""
+    if not radii:  # no trips, no study area
+        nothing = {"step": "int", "distance": "double", "pickups": "bigint"}
+        return centres.where(F.lit(False)).select(*LANDMARK_KEY, *[F.lit(None).cast(t).alias(c) for c, t in nothing.items()])
     counts = radius_counts(centres, trips.select("x", "y"), radii, LANDMARK_KEY)
     return counts.withColumnRenamed("count", "pickups")
 

@@ -8,10 +8,12 @@ The pipeline is parse (text to ``lon, lat, pickup_ts``) -> bin and clip -> count
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geogrid.functions.frames import keep_where
 from geogrid.operators import grid as g
 from geogrid.sinks.csv import write_hot_cells
-from geogrid.sources.trips import parse_points, parse_times, parse_trips
+from geogrid.sources.trips import parse_points, parse_times, parse_trips, with_point
 from geogrid.tables import TRIP_RECORDS, read_table
 
 
@@ -87,6 +89,19 @@ def write_hot_cell_report(spark: SparkSession, tables_dir: str, path: str,
     write_hot_cells(hot_cell_report(spark, tables_dir, k), path, mode)
 
 
+def hot_cells_by_hour(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The 50 hot cells when the time axis is the hour of day: ``x, y, z, score``."""
+    return hot_cells(spark, tables_dir, k, g.HOUR_GRID)
+
+
+def cell_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from each pickup cell to each drop-off cell: ``from_x, from_y, to_x, to_y, trips``."""
+    ends = with_point(parse_points(_records(spark, tables_dir), keep=("dropoff_point",)).withColumnsRenamed(
+        {"lon": "from_lon", "lat": "from_lat"}), "dropoff_point")
+    ends = keep_where(ends, F.col("lon").isNotNull(), ["from_lon", "from_lat", "lon", "lat"])
+    return g.cell_flows(ends.withColumnsRenamed({"lon": "to_lon", "lat": "to_lat", "from_lon": "lon", "from_lat": "lat"}))
+
+
 def hot_cells_by_day_of_year(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The 50 hot cells when the time axis is the day of year: ``x, y, z, score``."""
     return hot_cells(spark, tables_dir, k, g.DAY_OF_YEAR_GRID)

@@ -21,9 +21,8 @@ def write_hot_zones(zones: DataFrame, path: str, mode: str = "ignore") -> None:
     """Write zone counts as one headerless CSV file in row order, rectangle quoted.
 
     The default mode leaves existing output untouched when ``path`` already exists.
-    ``coalesce(1)`` keeps the order of a sorted input: it concatenates the range
-    partitions in order.
+    The rows are sorted by rectangle text inside the one partition that writes them.
     """
-    zones.select("rectangle", "count").coalesce(1).write.mode(mode).csv(
+    zones.select("rectangle", "count").repartition(1).sortWithinPartitions("rectangle").write.mode(mode).csv(
         path, header=False, quoteAll=False
     )

@@ -78,6 +78,8 @@ def _decoder():
                     parts = np.frombuffer(buf, "<i4", nparts, start + 44)
                     if parts[0] != 0 or np.any(np.diff(parts) < 0) or parts[-1] > npts:
                         return "malformed parts"
+                elif npts:
+                    return "malformed parts"
             off = end
         return None
 

@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 TRIP_RECORDS = "trip_records"
+TRIP_RECEIPTS = "trip_receipts"
 EXPORT_ROWS = "export_rows"
 POINT_ROWS = "point_rows"
 ZONE_RECTS = "zone_rects"
