@@ -9,7 +9,10 @@ The package is organised by role:
 * ``geogrid.plans``     - the end-to-end analyses, each a function of (spark, tables_dir);
 * ``geogrid.streaming`` - the same analyses kept current over a stream of trip records.
 
-Every function returns a lazy DataFrame; nothing collects rows to the driver.
+* ``geogrid.llm``       - preparation of text, chat and vector data for training (optional).
+
+Functions return DataFrames. Some run small jobs first, to size a join, read an extent or write
+a checkpoint; only aggregates of bounded size reach the driver.
 """
 
 __version__ = "0.1.0"
