@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geogrid.llm.vectors import best_of, is_finite, packed, search_blocks
+from geogrid.llm.vectors import QUERY_ROWS, best_of, is_finite, packed, search_blocks
 from geogrid.tables import read_table
 
 DIMENSIONS = 8  # even, for the closed form of the distribution
@@ -100,7 +100,7 @@ def nearest_vectors(vectors: DataFrame, k: int, is_query, confidence: float = CO
             reached[full] = lowest[full]
         return tuple(best)
 
-    return search_blocks(packed(known.where(is_query), width), packed(known, width), search, width, k, "double")
+    return search_blocks(packed(known.where(is_query), width, QUERY_ROWS), packed(known, width), search, width, k, "double")
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

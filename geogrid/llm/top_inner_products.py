@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geogrid.llm.vectors import BLOCK_ROWS, best_of, is_finite, packed, search_blocks, stacked
+from geogrid.llm.vectors import BLOCK_ROWS, QUERY_ROWS, best_of, is_finite, packed, search_blocks, stacked
 from geogrid.tables import read_table
 
 SCALE = 256
@@ -84,7 +84,7 @@ def top_inner_products(vectors: DataFrame, k: int, is_query) -> DataFrame:
             reached[full] = lowest[full]
         return best[0], best[1], best[2].astype(np.int64)
 
-    return search_blocks(packed(known.where(is_query), width), packed(ordered, width), search, width, k, "long")
+    return search_blocks(packed(known.where(is_query), width, QUERY_ROWS), packed(ordered, width), search, width, k, "long")
 
 
 def embedding_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:

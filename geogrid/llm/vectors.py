@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from geogrid.tables import materialize
 
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 8192  # candidates of a block: every block returns its best few for each query
+QUERY_ROWS = 1024
 BLOCK = "block long, ids binary, vectors binary"
 
 
