@@ -26,7 +26,7 @@ from geogrid.llm.vectors import QUERY_ROWS, best_of, is_finite, packed, search_b
 from geogrid.tables import read_table
 
 DIMENSIONS = 8  # even, for the closed form of the distribution
-LEAF_ROWS = 32
+LEAF_ROWS = 128
 CONFIDENCE = 0.9
 SEED = 5
 
