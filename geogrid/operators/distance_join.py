@@ -41,13 +41,15 @@ def _dist(ax, ay, bx, by):
     return F.sqrt((ax - bx) * (ax - bx) + (ay - by) * (ay - by))
 
 
-def buffer_points(centres: DataFrame, r: float) -> DataFrame:
-    """Circles of radius ``r`` round ``cx, cy``: adds ``radius`` and the bounding box
-    ``min_x, min_y, max_x, max_y`` that a tile join uses to find candidate points."""
-    return centres.withColumns({
-        "radius": F.lit(float(r)),
-        "min_x": F.col("cx") - float(r), "min_y": F.col("cy") - float(r),
-        "max_x": F.col("cx") + float(r), "max_y": F.col("cy") + float(r),
+def buffer_points(centres: DataFrame, radii: list[float]) -> DataFrame:
+    """Circles of each of ``radii`` round ``cx, cy``: adds ``step`` (from 1), ``radius`` and the
+    circle's bounding box ``min_x, min_y, max_x, max_y``."""
+    sizes = F.array(*[F.lit(float(r)) for r in radii]).cast("array<double>")
+    circles = centres.select("*", F.posexplode(sizes).alias("step", "radius"))
+    return circles.withColumns({
+        "step": F.col("step") + 1,
+        "min_x": F.col("cx") - F.col("radius"), "min_y": F.col("cy") - F.col("radius"),
+        "max_x": F.col("cx") + F.col("radius"), "max_y": F.col("cy") + F.col("radius"),
     })
 
 

@@ -101,6 +101,34 @@ def contains_point(ring: Column, px: Column, py: Column) -> Column:
     return F.coalesce(_edge_fold(ring, F.lit(False), step), F.lit(False))
 
 
+def polygon_edges(vertices: DataFrame) -> DataFrame:
+    """The edges (ax, ay, bx, by) of all rings of each polygon: ``file_name, record_no, edges``."""
+    def edge(i: Column) -> Column:
+        a, b = F.get("ring", i), F.get("ring", i + 1)
+        return F.struct(a["x"].alias("ax"), a["y"].alias("ay"), b["x"].alias("bx"), b["y"].alias("by"))
+
+    rings = ring_arrays(vertices.where(F.col("kind") == "polygon"))
+    # A ring of one vertex is an edge from it to itself.
+    edges = F.when(F.size("ring") > 1, F.transform(F.sequence(F.lit(0), F.size("ring") - 2), edge)).otherwise(
+        F.transform("ring", lambda p: F.struct(p["x"].alias("ax"), p["y"].alias("ay"), p["x"].alias("bx"), p["y"].alias("by"))))
+    return rings.withColumn("edges", edges).groupBy(*KEY).agg(F.flatten(F.collect_list("edges")).alias("edges"))
+
+
+def covers_point(edges: Column, px: Column, py: Column) -> Column:
+    """Whether (px, py) lies on one of the ``edges`` or is enclosed by them an odd number of times."""
+    def side(e: Column) -> Column:
+        return (e["bx"] - e["ax"]) * (py - e["ay"]) - (e["by"] - e["ay"]) * (px - e["ax"])
+
+    def touches(e: Column) -> Column:
+        return ((side(e) == 0) & px.between(F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"]))
+                & py.between(F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])))
+
+    def crosses(e: Column) -> Column:
+        return ((e["ay"] > py) != (e["by"] > py)) & ((side(e) > 0) == (e["by"] > e["ay"]))
+
+    return (F.size(F.filter(edges, crosses)) % 2 == 1) | F.exists(edges, touches)
+
+
 def classified_rings(vertices: DataFrame) -> DataFrame:
     """Closed polygon rings with their role.
 

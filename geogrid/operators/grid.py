@@ -13,7 +13,7 @@ costs no more than any other.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,7 @@ class Grid:
 DAY_OF_MONTH_GRID = Grid()
 DAY_OF_YEAR_GRID = Grid(max_z=366, time_axis="day_of_year")
 HOUR_GRID = Grid(min_z=0, max_z=23, time_axis="hour")
+WEEK_GRID = Grid(min_z=0, max_z=52, time_axis="week")
 
 # Weight of every cell in the Gi* numerator: the size of a full 3 x 3 x 3 block.
 BLOCK_WEIGHT = 27
@@ -60,6 +61,8 @@ def time_index(ts: Column | str, axis: str) -> Column:
         return F.dayofyear(ts)
     if axis == "hour":
         return F.hour(ts)
+    if axis == "week":
+        return F.floor((F.dayofyear(ts) - 1) / 7).cast("int")
     raise ValueError(f"unknown time axis {axis!r}")
 
 
@@ -193,15 +196,43 @@ def gi_star(counts: DataFrame, grid: Grid = DAY_OF_MONTH_GRID) -> DataFrame:
     score = (s - 27 mean) / (std sqrt((27 N - 27^2) / (N - 1))), N the grid size; null when
     std is 0. The moments enter as one scalar subquery, computed once.
     """
+    return neighbour_sums(counts).select("x", "y", "z", "count", "s", _score(F.col("s"), counts, grid).alias("score"))
+
+
+def _score(s: Column, counts: DataFrame, grid: Grid) -> Column:
     n = float(grid.n_cells)
     w = float(BLOCK_WEIGHT)
     moments = grid_moments(counts, grid).select(F.struct("mean", "std").alias("m")).scalar()
     denom = moments.getField("std") * F.lit(math.sqrt((w * n - w * w) / (n - 1.0)))
-    score = F.when(
-        moments.getField("std") > 0,
-        (F.col("s") - F.lit(w) * moments.getField("mean")) / denom,
-    )
-    return neighbour_sums(counts).select("x", "y", "z", "count", "s", score.alias("score"))
+    return F.when(moments.getField("std") > 0, (s - F.lit(w) * moments.getField("mean")) / denom)
+
+
+def emerging_cells(counts: DataFrame, grid: Grid = WEEK_GRID) -> DataFrame:
+    """How hot each occupied ``x, y`` is in the last period, and whether its block sums rise or fall.
+
+    Columns: ``x, y, score`` (Gi* of the last period), ``mk_s`` and ``trend`` (Mann-Kendall sum and
+    its standard score, corrected for ties). Only periods ``z`` with trips somewhere count; there are
+    at most as many as the grid has, and each cell's series is one short array.
+    """
+    periods = [r[0] for r in counts.select("z").distinct().orderBy("z").collect()]
+    n = len(periods)
+    used = replace(grid, min_z=1, max_z=max(n, 1))  # as many cells as the periods in use have
+    sums = _block_offsets(counts).groupBy(
+        (F.col("x") + F.col("dx")).alias("x"), (F.col("y") + F.col("dy")).alias("y"), (F.col("z") + F.col("dz")).alias("z"),
+    ).agg(F.sum("count").alias("s"))
+    by_cell = sums.join(counts.select("x", "y").distinct(), ["x", "y"], "left_semi").groupBy("x", "y").agg(
+        F.map_from_entries(F.collect_list(F.struct("z", "s"))).alias("at"))
+    zs = F.array(*map(F.lit, periods)).cast("array<int>")
+    series = by_cell.select("x", "y", F.transform(zs, lambda z: F.coalesce(F.col("at")[z], F.lit(0))).alias("series"))
+    later = "aggregate(slice(series, i + 2, size(series)), 0L, (a, v) -> a + cast(sign(v - series[i]) as bigint))"
+    ties = "size(filter(series, v -> v = u))"
+    series = series.withColumns({
+        "mk_s": F.expr(f"aggregate(sequence(0, size(series) - 1), 0L, (total, i) -> total + {later})"),
+        "tied": F.expr(f"aggregate(series, 0L, (total, u) -> total + ({ties} - 1) * (2 * {ties} + 5))"),
+    })
+    variance = (F.lit(n * (n - 1) * (2 * n + 5)) - F.col("tied")) / 18
+    trend = F.when(F.col("mk_s") == 0, F.lit(0.0)).otherwise((F.col("mk_s") - F.sign("mk_s")) / F.sqrt(variance))
+    return series.select("x", "y", _score(F.element_at("series", -1), counts, used).alias("score"), "mk_s", trend.alias("trend"))
 
 
 def top_cells(scores: DataFrame, k: int = 50) -> DataFrame:

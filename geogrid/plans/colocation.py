@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geogrid.functions.mercator import mercator_x, mercator_y
+from geogrid.operators.distance_join import buffer_points as circles_of
 from geogrid.operators.distance_join import distance_join as pairs_within
 from geogrid.operators.distance_join import radius_counts, radius_steps as steps_of
 from geogrid.operators.extent import extent
-from geogrid.plans.landmarks import projected_landmarks
+from geogrid.operators.nearest import nearest_centres
+from geogrid.plans.landmarks import names_by_landmark, projected_landmarks
 from geogrid.sources.exports import coordinate_points, export_points
 from geogrid.tables import EXPORT_ROWS, POINT_ROWS, read_table
 
@@ -144,31 +146,50 @@ def ripley(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
     return out.select("step", "distance", "observed_l", "difference", status.alias("status"))
 
 
-def ripley_by_kind(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
-    """Ripley's K and L per landmark kind and radius.
+def ripley_by_group(spark: SparkSession, tables_dir: str, trips: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Ripley's K and L per group of landmarks and radius.
 
-    Columns: ``kind, step, distance, n_landmarks, pairs, observed_l, difference, status``.
-    The study area, radii and trip count are those of the pooled test; each kind uses its
-    own landmark count, so a kind clustered near pickups stands out from the others.
+    ``groups`` has the landmark key and the column ``group``; landmarks that it lacks, or whose
+    group is null, share the empty text. The study area, radii and trip count are those of the
+    pooled test; each group uses its own number of ``landmarks``, so one that is clustered near
+    pickups stands out from the others.
     """
     radii, ext = radii_of(trips)
-    lm = projected_landmarks(spark, tables_dir)
-    centres = lm.select(*LANDMARK_KEY, F.col("x").alias("cx"), F.col("y").alias("cy"))
-    per = landmark_counts(centres, trips, radii).join(lm.select(*LANDMARK_KEY, "kind"), list(LANDMARK_KEY))
-    by_kind = per.groupBy("kind", "step", "distance").agg(
-        F.count(F.lit(1)).alias("n_landmarks"), F.sum("pickups").cast("bigint").alias("pairs"))
+    per = landmark_counts(landmark_centres(spark, tables_dir), trips, radii).join(groups, list(LANDMARK_KEY), "left")
+    by_group = per.groupBy(F.coalesce(group, F.lit("")).alias(group), "step", "distance").agg(
+        F.count(F.lit(1)).alias("landmarks"), F.sum("pickups").cast("bigint").alias("pairs"))
     area = ext["area"] if ext["area"] is not None else float("nan")
-    k = F.try_divide(F.col("pairs") * F.lit(area), F.col("n_landmarks") * F.lit(float(ext["n"])))
+    k = F.try_divide(F.col("pairs") * F.lit(area), F.col("landmarks") * F.lit(float(ext["n"])))
     lv = F.sqrt(k / F.lit(math.pi))
-    out = by_kind.withColumns({"observed_l": lv, "difference": lv - F.col("distance")})
+    out = by_group.withColumns({"observed_l": lv, "difference": lv - F.col("distance")})
     status = F.when(F.col("difference") > 0, F.lit("Co-located")).otherwise(F.lit("Dispersed"))
-    return out.select("kind", "step", "distance", "n_landmarks", "pairs", "observed_l", "difference",
-                      status.alias("status")).orderBy("kind", "step")
+    return out.select(group, "step", "distance", "landmarks", "pairs", "observed_l", "difference",
+                      status.alias("status")).orderBy(group, "step")
 
 
 def colocation_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Ripley co-location test of the export pickups, one series per landmark kind."""
-    return ripley_by_kind(spark, tables_dir, export_trips(spark, tables_dir))
+    kinds = projected_landmarks(spark, tables_dir).select(*LANDMARK_KEY, "kind")
+    return ripley_by_group(spark, tables_dir, export_trips(spark, tables_dir), kinds, "kind").withColumnRenamed("landmarks", "n_landmarks")
+
+
+def colocation_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Ripley co-location test of the export pickups, one series per landmark category in lower case."""
+    categories = names_by_landmark(spark, tables_dir).select(*LANDMARK_KEY, F.lower("category").alias("category"))
+    return ripley_by_group(spark, tables_dir, export_trips(spark, tables_dir), categories, "category")
+
+
+def buffer_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Circles of the ten co-location radii round every landmark, with their bounding boxes."""
+    radii, _ = radii_of(export_trips(spark, tables_dir))
+    circles = circles_of(landmark_centres(spark, tables_dir), radii).withColumnsRenamed({"cx": "x", "cy": "y"})
+    return circles.select(*LANDMARK_KEY, "step", "x", "y", "radius", "min_x", "min_y", "max_x", "max_y")
+
+
+def nearest_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest landmark of every export pickup: ``line_no, file_name, record_no, distance``."""
+    found = nearest_centres(landmark_centres(spark, tables_dir), export_trips(spark, tables_dir), LANDMARK_KEY)
+    return found.select("line_no", *LANDMARK_KEY, "distance")
 
 
 def colocation_report(spark: SparkSession, tables_dir: str) -> DataFrame:

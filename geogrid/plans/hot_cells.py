@@ -14,7 +14,7 @@ from geogrid.functions.frames import keep_where
 from geogrid.operators import grid as g
 from geogrid.sinks.csv import write_hot_cells
 from geogrid.sources.trips import parse_points, parse_times, parse_trips, with_point
-from geogrid.tables import TRIP_RECORDS, read_table
+from geogrid.tables import TRIP_RECORDS, materialize, read_table
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +94,11 @@ def hot_cells_by_hour(spark: SparkSession, tables_dir: str, k: int = 50) -> Data
     return hot_cells(spark, tables_dir, k, g.HOUR_GRID)
 
 
+def emerging_hot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cell's score in the latest week and its trend over the weeks: ``x, y, score, mk_s, trend``."""
+    return g.emerging_cells(materialize(_counts(spark, tables_dir, g.WEEK_GRID)))
+
+
 def cell_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips from each pickup cell to each drop-off cell: ``from_x, from_y, to_x, to_y, trips``."""
     ends = with_point(parse_points(_records(spark, tables_dir), keep=("dropoff_point",)).withColumnsRenamed(

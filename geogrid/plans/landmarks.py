@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from geogrid.operators import geometry as geo
 from geogrid.operators.extent import extent
+from geogrid.operators.range_join import contains_join
+from geogrid.operators.sizing import broadcast_if_small
+from geogrid.sources import dbase
 from geogrid.sources import shapefiles as shp
-from geogrid.tables import LANDMARK_FILES, materialize, read_table
+from geogrid.sources.trips import parse_points
+from geogrid.tables import LANDMARK_ATTRIBUTES, LANDMARK_FILES, TRIP_RECORDS, materialize, read_table
 
 
 def landmark_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +44,41 @@ def ingest_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.polygon_parts(landmark_vertices(spark, tables_dir))
 
 
+def ingest_landmark_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and categories of the landmarks: ``file_name`` and ``record_no`` of the shape, ``name, category``."""
+    return dbase.read_attributes(read_table(spark, tables_dir, LANDMARK_ATTRIBUTES))
+
+
+def landmark_attribute_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute files that are cut short or malformed: ``file_name, reason``."""
+    return dbase.attribute_rejects(read_table(spark, tables_dir, LANDMARK_ATTRIBUTES))
+
+
+def names_by_landmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``ingest_landmark_names`` with one row per landmark, whatever files are repeated."""
+    names = ingest_landmark_names(spark, tables_dir).groupBy("file_name", "record_no")
+    return names.agg(F.min(F.struct("name", "category")).alias("n")).select("file_name", "record_no", "n.*")
+
+
+def pickups_in_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip pickups inside each landmark polygon: ``file_name, record_no, name, category, pickups``.
+
+    Pickups at one position are summed first, so an airport stand is tested once. Bounding boxes
+    find the candidates, and only those are tested against the polygon's edges.
+    """
+    key = ["file_name", "record_no"]
+    polygons = materialize(geo.polygon_edges(landmark_vertices(spark, tables_dir)))
+    boxes = polygons.select(*key, F.array_min("edges.ax").alias("min_x"), F.array_max("edges.ax").alias("max_x"),
+                            F.array_min("edges.ay").alias("min_y"), F.array_max("edges.ay").alias("max_y"))
+    places = parse_points(read_table(spark, tables_dir, TRIP_RECORDS)).groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("trips"))
+    pairs = contains_join(boxes, places).select(*key, "lon", "lat", "trips")
+    pairs = pairs.join(broadcast_if_small(polygons, 100_000), key)
+    inside = pairs.where(geo.covers_point(F.col("edges"), F.col("lon"), F.col("lat")))
+    counts = inside.groupBy(*key).agg(F.sum("trips").alias("pickups"))
+    named = polygons.select(*key).join(names_by_landmark(spark, tables_dir), key, "left")
+    return named.join(counts, key, "left").select(*key, "name", "category", F.coalesce("pickups", F.lit(0)).alias("pickups"))
+
+
 def write_ingested_landmarks(spark: SparkSession, tables_dir: str, polygons_path: str,
                              rejects_path: str, mode: str = "overwrite") -> None:
     """Write the polygon table and the list of rejected files as Parquet."""

@@ -17,6 +17,7 @@ EXPORT_ROWS = "export_rows"
 POINT_ROWS = "point_rows"
 ZONE_RECTS = "zone_rects"
 LANDMARK_FILES = "landmark_files"
+LANDMARK_ATTRIBUTES = "landmark_attributes"
 
 
 def table_path(tables_dir: str, name: str) -> str:
