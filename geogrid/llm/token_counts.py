@@ -41,7 +41,34 @@ def byte_symbols() -> list[str]:
 
 def lower(text: str) -> str:
     """Lower case character by character: a final sigma is written as any other."""
-    return "".join(map(str.lower, text)) if "Σ" in text else text.lower()
+    return text.replace("Σ", "σ").lower()
+
+
+class WordSplitter:
+    """Cuts words, which hold no white space, into the pieces that the vocabulary encodes apart."""
+
+    def __init__(self, spec: dict):
+        self.special = {t["content"] for t in spec["added_tokens"]}
+        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.split = regex.compile(split["pattern"]["Regex"] + r"|\n")
+
+    def pieces(self, words: list[str]) -> list[list[str]]:
+        """The normalised pieces of each word; a special string is a piece of its own."""
+        text = "\n".join(words)
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        out: list[list[str]] = [[]]
+        for piece in self.split.findall(lower(text)):
+            if piece == "\n":
+                out.append([])
+            else:
+                out[-1].append(piece)
+        for i, word in enumerate(words):
+            if "<" in word and self.special_pattern.search(word):
+                parts = [p for p in self.special_pattern.split(word) if p]
+                out[i] = [piece for p in parts for piece in ([p] if p in self.special else self.pieces([p])[0])]
+        return out
 
 
 class WordCounter:
@@ -49,6 +76,8 @@ class WordCounter:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
+        self.splitter = WordSplitter(spec)
+        self.memory = Memory(self.piece_counts)
         model = spec["model"]
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.size = len(vocab)
@@ -60,29 +89,16 @@ class WordCounter:
         self.ranks = order.astype(np.int64)  # the position in the merge list is the rank
         self.joined = pairs[order, 1]
         self.never = len(order)
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]))
-        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.split = regex.compile(split["pattern"]["Regex"])
 
     def counts(self, words: list[str]) -> list[int]:
         """Number of tokens of each of ``words``."""
-        total = np.zeros(len(words), dtype=np.int64)
-        parts: list[bytes] = []
-        owner: list[int] = []
-        for i, word in enumerate(words):
-            if "<" in word:
-                total[i] = len(self.special.findall(word))
-                pieces = self.special.split(word) if total[i] else [word]
-            else:
-                pieces = [word]
-            for piece in pieces:
-                text = piece if piece.isascii() else unicodedata.normalize("NFC", piece)
-                found = self.split.findall(lower(text))
-                parts += [p.encode() for p in found]
-                owner += [i] * len(found)
-        if parts:
-            np.add.at(total, np.array(owner), self.merged_lengths(parts))
-        return total.tolist()
+        pieces = self.splitter.pieces(words)
+        of = self.memory.learn(set().union(*pieces))
+        return [sum(map(of, p)) for p in pieces]
+
+    def piece_counts(self, pieces: list[str]) -> list[int]:
+        lengths = self.merged_lengths([p.encode() for p in pieces]).tolist()
+        return [1 if p in self.splitter.special else n for p, n in zip(pieces, lengths)]
 
     def merged_lengths(self, parts: list[bytes]) -> np.ndarray:
         """Symbols that survive in each non-empty part once no pair can be joined."""

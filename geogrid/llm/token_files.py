@@ -17,6 +17,7 @@ each other in no fixed order; an empty table gives an empty file set.
 from __future__ import annotations
 
 import hashlib
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geogrid.llm.token_counts import text_words
+from geogrid.llm.token_counts import WordSplitter, text_words
 from geogrid.llm.words import Memory, once_per_process, ship_file, slices, tokenizer_file
 from geogrid.tables import fresh_path, read_table
 
@@ -111,19 +112,29 @@ class RangeCoder:
 def library_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: int = END_ID) -> Column:
     """Ids of ``text`` by the ``tokenizers`` library, then ``end_id``, as 32-bit little-endian bytes.
 
-    For vocabularies that drop white space, where the library sees each stretch between white
-    space once and repeated ones are looked up.
+    For vocabularies that drop white space. Texts are cut into the vocabulary's pieces here, so that
+    the library sees each piece once and repeated ones are looked up.
     """
     vocabulary = ship_file(spark, tokenizer_path)
     key = ("library_ids", hashlib.sha256(vocabulary.value.encode()).hexdigest())
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def build() -> Memory:
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return Memory(lambda words: (np.array(e.ids, dtype="<u4").tobytes()
-                                     for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+        spec = json.loads(vocabulary.value)
+        splitter = WordSplitter(spec)
+        steps = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] != "Split"]
+        spec |= {"normalizer": None, "truncation": None, "padding": None,
+                 "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
+        tokenizer = Tokenizer.from_str(json.dumps(spec))
+        memory = Memory(lambda pieces: (np.array(e.ids, dtype="<u4").tobytes()
+                                        for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+
+        def word_ids(words: list[str]) -> Iterator[bytes]:
+            pieces = splitter.pieces(words)
+            of = memory.learn(set().union(*pieces))
+            return (b"".join(map(of, p)) for p in pieces)
+
+        return Memory(word_ids)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -1,8 +1,9 @@
 """Per-process memory of what was computed for a word, shared by the text operators.
 
 Corpora repeat their words, so the operators compute a value once per distinct stretch of
-text between white space and look it up afterwards. The memory is emptied when it grows
-past a fixed number of entries, which bounds a worker's memory whatever the corpus holds.
+text between white space and look it up afterwards. The memory holds two generations of a
+fixed number of entries: a full one ages, and words that it lost are only those not seen since.
+That bounds a worker's memory whatever the corpus holds.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 SLICE_CHARS = 1_000_000
-MAX_ENTRIES = 200_000
+MAX_ENTRIES = 250_000
 
 # Python's split() also splits at these four, which are no white space in Unicode.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -46,13 +47,18 @@ class Memory:
         self.compute = compute
         self.max_entries = max_entries
         self.values: dict[str, Any] = {}
+        self.older: dict[str, Any] = {}
 
     def learn(self, words: set[str]) -> Callable[[str], Any]:
         """A lookup that knows all of ``words``."""
         if len(self.values) > self.max_entries:
-            self.values = {}
-        missing = list(words.difference(self.values))
+            self.older, self.values = self.values, {}
+        missing = words.difference(self.values)
+        if missing and self.older:
+            self.values.update((w, self.older[w]) for w in missing if w in self.older)
+            missing = missing.difference(self.values)
         if missing:
+            missing = list(missing)
             self.values.update(zip(missing, self.compute(missing)))
         return self.values.__getitem__
 
