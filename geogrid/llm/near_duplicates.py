@@ -7,9 +7,9 @@ and large sets differently:
 * **Equal sets** are one class, and only its representative is joined.
 * **Small sets** list the subsets of exactly the size that a link with a partner needs. Sharing
   one proves the link, so its holders are linked in a star, without comparing pairs.
-* **Large sets** are looked up in inverted lists. Shingles are ordered by how common their rarest
-  word is in the corpus, and only the first ones of each set, of which a partner must share one,
-  enter the lists.
+* **Large sets** are looked up in inverted lists. Shingles are ordered by how common they are in
+  the corpus, and only the first ones of each set, of which a partner must share one, enter the
+  lists. What sets a copy apart from its group comes first, what the group shares comes last.
 
 A set counts as small while listing its subsets costs less than its share of the lists.
 
@@ -42,9 +42,9 @@ from geogrid.tables import fresh_path, materialize, read_table
 
 # Similarity of at least SHARE / WHOLE.
 SHARE, WHOLE = 4, 5
-# A word that makes up more than this share of all words counts as common. There are at most
-# 1 / COMMON_SHARE such words in any corpus, so their table is safe to broadcast.
-COMMON_SHARE = 2.0**-19
+# Shingles are counted in 2**SLOT_BITS slots by the leading bits of their hashes, so the table of
+# counts has one size for any corpus. Any table gives right results; it only orders the shingles.
+SLOT_BITS = 18
 # What one entry of an inverted list costs, relative to one listed subset: it is compared.
 LIST_COST = 8
 
@@ -89,43 +89,43 @@ def _subset_keys(found: np.ndarray) -> list[int]:
     return keys
 
 
-def common_words(texts: DataFrame) -> DataFrame:
-    """(word hash, count) of the words that are common in ``texts`` (column text)."""
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` (column text) fall into each slot."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
         for batch in batches:
-            hashes = [word_hashes(part)[0] for part in slices(batch["text"])]
-            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True)
-            yield pd.DataFrame({"word": found.view(np.int64), "times": times})
+            for part in slices(batch["text"]):
+                total += np.bincount(_slots(np.concatenate([*shingle_rows(*word_hashes(part))])), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": used, "times": total[used]})
 
-    counts = texts.select("text").mapInPandas(count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
-    return materialize(counts.where("times > 1"))
+    counts = texts.select("text").mapInPandas(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    table = counts.toPandas()
+    total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    total[table["slot"].to_numpy(np.int64)] = table["times"]
+    return total
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id`` with the size, class and join keys of each document's shingle set."""
-    spark = docs.sparkSession
-    counts = common_words(docs)
-    total = counts.agg(F.sum("times")).first()[0] or 0
-    table = counts.where(F.col("times") > total * COMMON_SHARE).toPandas().sort_values("word")
-    shared = spark.sparkContext.broadcast((table["word"].to_numpy(np.int64), table["times"].to_numpy(np.int64)))
+    shared = docs.sparkSession.sparkContext.broadcast(slot_counts(docs))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, times = shared.value
+        common = shared.value
         for batch in batches:
             rows = []
             for part in slices(batch["text"]):
-                words, counts = word_hashes(part)
-                weight = np.zeros(len(words), dtype=np.int64)
-                if len(known):
-                    at = np.minimum(np.searchsorted(known, words.view(np.int64)), len(known) - 1)
-                    weight = np.where(known[at] == words.view(np.int64), times[at], 0)
-                for found, commonness in shingle_rows(words, counts, weight):
+                for found in shingle_rows(*word_hashes(part)):
                     n = len(found)
-                    found = found.view(np.int64)
                     order = np.zeros(0, dtype=np.int64)
                     if n * WHOLE > SMALL * SHARE:  # may have a partner that isn't small
-                        order = np.lexsort((found, commonness))[: prefix_length(n)]
+                        order = np.lexsort((found, common[_slots(found)]))[: prefix_length(n)]
+                    found = found.view(np.int64)
                     rows.append((hashlib.blake2b(found.tobytes(), digest_size=16).digest(), n,
                                  _subset_keys(found) if 0 < n <= SMALL else [], found[order]))
             out = pd.DataFrame(rows, columns=["class_hash", "n_shingles", "subsets", "firsts"])
@@ -173,7 +173,7 @@ def _full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s.view(np.int64) for part in slices(batch["text"]) for s, _ in shingle_rows(*word_hashes(part))]
+            found = [s.view(np.int64) for part in slices(batch["text"]) for s in shingle_rows(*word_hashes(part))]
             yield pd.DataFrame({"a": batch["a"].to_numpy(), "shingles": found})
 
     texts = docs.select(F.col("doc_id").alias("a"), "text").join(broadcast_if_small(wanted.distinct()), "a", "left_semi")

@@ -65,11 +65,11 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), begins))
 
 
-def shingle_rows(words: np.ndarray, counts: np.ndarray, weight: np.ndarray | None = None) -> Iterator[tuple]:
-    """Per text: its distinct shingle hashes in ascending order, and each one's ``weight``.
+def shingle_rows(words: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes of each text, in ascending order.
 
-    A shingle weighs what its lightest word weighs. A text of fewer than five words has its
-    whole sequence as one shingle, one without words has none.
+    A text of fewer than five words has its whole sequence as one shingle, one without words
+    has none.
     """
     ends = np.cumsum(counts)
     if len(words) >= WORDS:
@@ -78,17 +78,12 @@ def shingle_rows(words: np.ndarray, counts: np.ndarray, weight: np.ndarray | Non
         for k in range(WORDS):
             combined += words[k : k + n] * _factor[k]
         combined = _mixed(combined)
-        if weight is not None:
-            lightest = weight[:n].copy()
-            for k in range(1, WORDS):
-                np.minimum(lightest, weight[k : k + n], out=lightest)
     for start, end in zip((ends - counts).tolist(), ends.tolist()):
         size = end - start
         if size >= WORDS:
-            found, first = np.unique(combined[start : end - WORDS + 1], return_index=True)
-            yield found, None if weight is None else lightest[start : end - WORDS + 1][first]
+            yield np.unique(combined[start : end - WORDS + 1])
         elif size:
             whole = sum((words[start + k : start + k + 1] * _factor[WORDS + k] for k in range(size)), np.zeros(1, np.uint64))
-            yield _mixed(whole + np.uint64(size)), None if weight is None else weight[start:end].min(keepdims=True)
+            yield _mixed(whole + np.uint64(size))
         else:
-            yield np.zeros(0, dtype=np.uint64), None if weight is None else np.zeros(0, dtype=np.int64)
+            yield np.zeros(0, dtype=np.uint64)
