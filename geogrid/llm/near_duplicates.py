@@ -180,13 +180,33 @@ def _full_sets(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(texts.mapInPandas(full, "a long, shingles array<long>"))
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` p (a, b) with the row x of ``sets`` for a and the row y for b.
+
+    Both sides read the same columns by the same key, so Spark shuffles stored sets once.
+    """
+    pairs = pairs.alias("p").join(sets.alias("x"), F.col("p.a") == F.col("x.a"))
+    return pairs.join(sets.alias("y"), F.col("p.b") == F.col("y.a"))
+
+
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` whose first shingles leave room for a link.
+
+    Beyond the first shingles of the set whose first ones end earlier, at most its rest is shared.
+    """
+    wanted = broadcast_if_small(pairs.select("a").union(pairs.select("b")).distinct())
+    firsts = materialize(sets.select("a", F.col("n_shingles").alias("n"), "firsts").join(wanted, "a", "left_semi"))
+    shared = F.size(F.array_intersect("x.firsts", "y.firsts"))
+    rest = F.greatest(F.col("x.n") - F.size("x.firsts"), F.col("y.n") - F.size("y.firsts"))
+    return materialize(_with_sets(pairs, firsts).where(_enough(shared + rest, F.col("x.n") + F.col("y.n"))).select("p.a", "p.b"))
+
+
 def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of documents whose shingle sets are similar enough, counted exactly."""
     sets = _full_sets(pairs.select("a").union(pairs.select("b")), docs)
-    other = sets.select(F.col("a").alias("b"), F.col("shingles").alias("others"))
-    shared = F.size(F.array_intersect("shingles", "others"))
-    both = F.size("shingles") + F.size("others")
-    return pairs.join(sets, "a").join(other, "b").where(_enough(shared, both)).select("a", "b")
+    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    both = F.size("x.shingles") + F.size("y.shingles")
+    return _with_sets(pairs, sets).where(_enough(shared, both)).select("p.a", "p.b")
 
 
 def _leads(lists: DataFrame) -> DataFrame:
@@ -227,7 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = rows.withColumnRenamed("doc_id", "a").join(broadcast_if_small(copies), "a", "left_anti")
     lists = _lists(sets.where(F.size("firsts") > 0))
     links = materialize(_linked(_leads(lists), docs).unionAll(_subset_links(sets)))
-    parts = components(links.unionAll(_linked(_open_pairs(lists, links), docs)))
+    pairs = _likely(_open_pairs(lists, links), sets)
+    parts = components(links.unionAll(_linked(pairs, docs)))
     least = parts.select(F.col("node").alias("a"), "component")
     return members.join(least, "a", "left").select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component", "a").alias("component_id"))
