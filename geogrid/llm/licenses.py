@@ -7,7 +7,7 @@ A block can reach the containment threshold of a template only if it has one of
 first words in that order, so only those words are joined; blocks with too few words, or whose
 match comes too late in the order, are dropped before the exact count.
 
-A block is a line, or a stretch of ``BLOCK_WORDS`` words of a longer line, every half block.
+A block is a stretch of ``BLOCK_WORDS`` words of the text, whatever its line breaks, every half block.
 Everything is built from Spark's own functions; the templates are a fixed, small table.
 
 Defined results: null and empty texts have no words and no labels; rows that repeat a ``doc_id`` get the
@@ -90,15 +90,14 @@ def template_matches(docs: DataFrame, text: str = "text", contained: float = CON
     templates = spark.createDataFrame(rows, "template int, label string, ranks array<int>, need int, template_at int, rank int")
     least = min(r[3] for r in rows)
 
-    # Lines that have enough template words, cut into blocks if they are long.
-    lines = docs.select("doc_id", F.explode(F.split(F.coalesce(text, F.lit("")), r"[\n\r]+")).alias("line"))
+    # Texts with a word that a match can't miss, cut into blocks.
     first_words = "|".join(sorted({w for w in order if order[w] in {r[5] for r in rows}}))
-    lines = lines.where(F.lower("line").rlike(rf"(?<![a-z0-9])(?:{first_words})(?![a-z0-9])"))
-    words = lines.select("doc_id", F.split(word_text(F.col("line")), " ").alias("words"))
+    texts = docs.where(F.lower(F.col(text)).rlike(rf"(?<![a-z0-9])(?:{first_words})(?![a-z0-9])"))
+    words = texts.select("doc_id", F.split(word_text(F.col(text)), " ").alias("words"))
     half = BLOCK_WORDS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - half), F.lit(half))
-    blocks = words.select("doc_id", "words", F.explode(starts).alias("start")).select(
-        "doc_id", F.array_intersect(F.slice("words", F.col("start"), BLOCK_WORDS), known).alias("words"))
+    cut = F.transform(starts, lambda start: F.array_intersect(F.slice("words", start, BLOCK_WORDS), known))
+    blocks = words.select("doc_id", F.explode(cut).alias("words"))
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
     blocks = blocks.where(F.size("words") >= least).select(
         "doc_id", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("block"))

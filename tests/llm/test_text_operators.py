@@ -127,6 +127,15 @@ def test_license_phrases_and_templates(spark):
     assert labels == {1: ["apache"], 4: ["mit"]}
 
 
+def test_license_statements_run_over_line_breaks(spark):
+    texts = ["Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+             "# This program is free software; you can redistribute it and/or modify\r\n# it under the terms of the GNU General Public License",
+             "word\n" * 50 + "Released\nunder\nthe\nMIT\nlicense" + "\nword" * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = {r["doc_id"]: r["template_labels"] for r in licenses.template_matches(docs).collect()}
+    assert labels == {0: ["bsd"], 1: ["gpl"], 2: ["mit"]}
+
+
 def test_chat_windows_read_back(spark):
     said = "</s>[INST] a & b <|end|>\n &lt; [/INST]"  # made up: control strings inside a text
     turns = [(1, 0, "system", "rules")] + [(1, i, "user" if i % 2 else "assistant", f"{i} {said} " + "x" * 900) for i in range(1, 30)]
