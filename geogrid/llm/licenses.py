@@ -2,7 +2,7 @@
 
 Two things are found in every text. *Phrases* are places where given words stand consecutively.
 *Templates* are statements of well-known licences, found by the share of their words that a block
-of text contains. Words are ordered by how many documents of the corpus have them, rarest first.
+of text contains; words that name the licence must be among them. Words are ordered by how many documents of the corpus have them, rarest first.
 A block can reach the containment threshold of a template only if it has one of the template's
 first words in that order, so only those words are joined; blocks with too few words, or whose
 match comes too late in the order, are dropped before the exact count.
@@ -36,6 +36,8 @@ TEMPLATES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license"),
 )
+# Words that name a licence. A block must have all of them that a template has.
+NAMING = frozenset("mit apache gnu general public creative commons attribution cc by mozilla".split())
 CONTAINED = 0.8
 BLOCK_WORDS = 64  # at least twice the longest template
 
@@ -86,8 +88,9 @@ def template_matches(docs: DataFrame, text: str = "text", contained: float = CON
     for i, (label, words) in enumerate(TEMPLATES):
         ranks = sorted({order[w] for w in words.split()})
         need = ceil(contained * len(ranks))
-        rows += [(i, label, ranks, need, at, rank) for at, rank in enumerate(ranks[: len(ranks) - need + 1])]
-    templates = spark.createDataFrame(rows, "template int, label string, ranks array<int>, need int, template_at int, rank int")
+        names = [order[w] for w in NAMING.intersection(words.split())]
+        rows += [(i, label, ranks, need, at, rank, names) for at, rank in enumerate(ranks[: len(ranks) - need + 1])]
+    templates = spark.createDataFrame(rows, "template int, label string, ranks array<int>, need int, template_at int, rank int, names array<int>")
     least = min(r[3] for r in rows)
 
     # Texts with a word that a match can't miss, cut into blocks.
@@ -105,7 +108,8 @@ def template_matches(docs: DataFrame, text: str = "text", contained: float = CON
     late = F.least(F.size("block") - F.col("at"), F.size("ranks") - F.col("template_at")) + F.least("at", "template_at")
     shared = F.size(F.array_intersect("block", "ranks"))
     hits = hits.where((F.size("block") >= F.col("need")) & (late >= F.col("need"))).withColumn("shared", shared)
-    return hits.where("shared >= need").groupBy("doc_id").agg(
+    named = F.size(F.array_except("names", "block")) == 0
+    return hits.where((F.col("shared") >= F.col("need")) & named).groupBy("doc_id").agg(
         F.collect_set("label").alias("template_labels"), F.max(F.col("shared") / F.size("ranks")).alias("contained"))
 
 

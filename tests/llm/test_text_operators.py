@@ -136,6 +136,13 @@ def test_license_statements_run_over_line_breaks(spark):
     assert labels == {0: ["bsd"], 1: ["gpl"], 2: ["mit"]}
 
 
+def test_license_templates_need_the_name(spark):
+    texts = ["Released under the Apache License", "Released under the GNU General Public License", "released under the license",
+             "This work is licensed under the GNU Free Documentation License, Version 1.3", "Released under the MIT License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["template_labels"] for r in licenses.template_matches(docs).collect()} == {4: ["mit"]}
+
+
 def test_chat_windows_read_back(spark):
     said = "</s>[INST] a & b <|end|>\n &lt; [/INST]"  # made up: control strings inside a text
     turns = [(1, 0, "system", "rules")] + [(1, i, "user" if i % 2 else "assistant", f"{i} {said} " + "x" * 900) for i in range(1, 30)]
