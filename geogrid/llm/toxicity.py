@@ -3,8 +3,9 @@
 Each word of a text becomes one symbol: insult, threat, target, negation, reported speech, clause
 end or anything else. Small transducers over these symbols recognise a target near an insult, a
 negated one, one that is only reported; their composition is one pattern that runs over the
-symbol string, and every matched clause adds the product of its parts' weights. Isolated words
-of the other classes score nothing.
+symbol string, and every matched clause adds the product of its parts' weights. An insult is a clause
+by itself, as in texts that only scatter them; isolated words of the other classes score nothing.
+A text weighs as much as its worst stretch of ``STRETCH`` words, so length alone adds nothing.
 
 The English word lists are built in. Insults of other languages, and new ones, are learned as
 word beginnings from labelled documents by sequential covering: the beginning that explains most
@@ -19,7 +20,7 @@ or belong to no document are not learned from; repeated rows are scored each.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,6 +48,8 @@ THREAT = rb"(?P<threat>tw{0,2}?y)"
 CLAUSE = re.compile(REPORTED + AIMED + NEGATED + b"(?:" + INSULT + b"|" + THREAT + b")")
 WEIGHTS = {"reported": 0.5, "negated": 0.4, "aimed": 1.5, "after": 1.3, "threat": 1.5}
 
+STRETCH = 200  # words
+
 SAMPLE_ROWS = 3000
 HOLD = 0.1  # how firmly the score curve is held near START
 LEAST_SUPPORT = 0.004  # of the sampled toxic documents, and three documents at least
@@ -78,16 +81,21 @@ class Grammar:
 
     @staticmethod
     def weight(symbols: bytes) -> float:
-        """Sum of the weights of all matched clauses."""
-        total = 0.0
+        """The largest sum of clause weights in any stretch of the text."""
+        most = total = 0.0
+        held: deque[tuple[int, float]] = deque()
         if b"i" in symbols or b"t" in symbols:
             for clause in CLAUSE.finditer(symbols):
                 weight = float(len(clause["insult"] or b"i"))
                 for part, factor in WEIGHTS.items():
                     if clause[part]:
                         weight *= factor
+                held.append((clause.start(), weight))
                 total += weight
-        return total
+                while held[0][0] <= clause.start() - STRETCH:
+                    total -= held.popleft()[1]
+                most = max(most, total)
+        return most
 
     def score(self, weight: np.ndarray) -> np.ndarray:
         a, b = self.curve
@@ -95,7 +103,7 @@ class Grammar:
 
 
 def clause_weight(text: Column, grammar: Grammar) -> Column:
-    """The summed weight of the toxic clauses of ``text``."""
+    """The weight of the toxic clauses in the worst stretch of ``text``."""
 
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -61,6 +61,13 @@ def test_toxic_clauses_weigh_by_their_parts():
     assert weigh("I will kill you") > 0 and weigh("kill the process") == 0
 
 
+def test_toxic_weight_does_not_grow_with_the_text():
+    weigh = lambda text: toxicity.Grammar.weight(b"".join(map(toxicity.Grammar().symbols, text.split())))
+    page = "the collector frees garbage in the background " + "and the program goes on " * 50
+    assert weigh(page * 40) == weigh(page) > 0
+    assert weigh(page * 40 + "you idiot , you moron") > weigh(page * 40)
+
+
 def test_grammar_learns_insults_and_survives_missing_labels(spark):
     rows = [(i, f"zorgblat{i % 7} wanders by number {i}" if i % 2 else f"calm words number {i}") for i in range(40)] + [(99, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
