@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from geogrid.llm import bpe, mixing, near_duplicates, toxicity
 from geogrid.llm.words import tokenizer_file
-from geogrid.tables import fresh_path, read_table
+from geogrid.operators.sizing import broadcast_if_small
+from geogrid.tables import fresh_path, materialize, read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -22,10 +23,30 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return scored.where(F.col("_score") < toxicity.THRESHOLD).drop("_score")
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """One row per ``doc_id`` and all rows without one, each with a ``_key`` of its own.
+
+    The key is the ``doc_id``, or a number above all ids where that is null. Of rows that repeat an
+    id, the one of the least text stays.
+    """
+    named = docs.where("doc_id is not null")
+    times = named.groupBy("doc_id").agg(F.count("*").alias("n"))
+    repeated = broadcast_if_small(materialize(times.where("n > 1").select("doc_id")))
+    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+    firsts = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*")
+    top = named.agg(F.max("doc_id")).first()[0] or 0
+    unnamed = docs.where("doc_id is null").withColumn("_key", F.lit(top + 1) + F.monotonically_increasing_id())
+    # Numbers given to rows must not change when the rows are read again.
+    few = materialize(firsts.withColumn("_key", F.col("doc_id")).unionByName(unnamed))
+    return named.join(repeated, "doc_id", "left_anti").withColumn("_key", F.col("doc_id")).unionByName(few)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the least id, of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies: that of the least id, or any if none has one."""
+    keyed = with_row_keys(docs)
+    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

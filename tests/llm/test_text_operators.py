@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from geogrid.llm import bpe, chat_format, licenses, mixing, near_duplicates, token_counts, token_files, toxicity
 from geogrid.llm.words import tokenizer_file
 
@@ -112,6 +113,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    rows = [(7, "a text that is here twice"), (7, "a text that is here twice"), (None, "a text without an id"), (None, "another one without"),
+            (None, "another one without"), (9, "this one has a copy without an id"), (None, "this one has a copy without an id"), (3, "single")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted({r for r in rows if r != rows[6]}, key=str)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, None if i % 10 == 0 else f"s{i % 3}", "word " * (i % 17)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
