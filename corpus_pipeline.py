@@ -44,7 +44,7 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies: that of the least id, or any if none has one."""
     keyed = with_row_keys(docs)
-    groups = near_duplicates.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    groups = near_duplicates.near_groups(keyed.select(F.col("_key").alias("doc_id"), "text"))
     kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
     return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 

@@ -16,7 +16,11 @@ A set counts as small while listing its subsets costs less than its share of the
 Lists are scanned twice. First every set is compared with the one set that leads most of its lists,
 which joins large groups of copies with one comparison per member. Then all pairs of a list that
 are still in different components, and whose sizes and positions allow a link, are compared
-exactly. No pair of different texts that could link is left out.
+exactly. No pair that could join two components is left out.
+
+Links are then counted inside the components, as no link leaves one. The members of a component are
+dealt to blocks, and every pair of blocks is compared on its own by a product of 0/1 matrices, so a
+large component is spread over many tasks and its pairs never become rows.
 
 Defined results: null texts and texts without words have no shingles and link with nothing;
 repeated texts link; an empty table gives an empty result.
@@ -48,6 +52,11 @@ SLOT_BITS = 18
 # What one entry of an inverted list costs, relative to one listed subset: it is compared.
 LIST_COST = 8
 
+# Members of a block of a component. Blocks are small until there are BLOCKS of them, then they grow up to
+# LARGE_BLOCK members, since each member is sent once for every block.
+BLOCK, BLOCKS, LARGE_BLOCK = 64, 32, 1024
+MATRIX_COLUMNS = 4096
+
 SETS = "class_hash binary, n_shingles int, subsets array<long>, firsts array<long>"
 
 
@@ -139,7 +148,7 @@ def _sizes_fit(n: Column, m: Column) -> Column:
     return F.least(n, m) * WHOLE >= F.greatest(n, m) * SHARE
 
 
-def _enough(shared: Column, total: Column) -> Column:
+def _enough(shared: Column | np.ndarray, total: Column | np.ndarray) -> Column | np.ndarray:
     """Whether sets of ``total`` shingles together link when they share ``shared``."""
     return shared * (SHARE + WHOLE) >= total * SHARE
 
@@ -234,15 +243,79 @@ def _open_pairs(lists: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(pairs.select(F.col("x.a").alias("a"), F.col("y.a").alias("b")).distinct())
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) of every row of ``docs`` (doc_id, text)."""
+def _shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each of ``right``."""
+    sets = [*left, *right]
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = times > 1
+    number = np.cumsum(several) - 1
+    row, column = row[several[column]], number[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(left), len(right)), dtype=np.int64)
+    for start in range(0, int(several.sum()), MATRIX_COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + MATRIX_COLUMNS]))
+        has = np.zeros((len(sets), MATRIX_COLUMNS), dtype=np.float32)
+        has[row[part], column[part] - start] = 1
+        total += (has[: len(left)] @ has[len(left):].T).astype(np.int64)
+    return total
+
+
+def _block_links(members: pd.DataFrame) -> pd.DataFrame:
+    """(a, linked) for two blocks, told apart by ``second``, or for one block and itself."""
+    members = members.drop_duplicates("a")
+    left, right = members[~members["second"]], members[members["second"]]
+    alone = right.empty
+    if alone:
+        right = left
+    sizes = [side["shingles"].map(len).to_numpy() for side in (left, right)]
+    links = _enough(_shared_counts([*left["shingles"]], [*right["shingles"]]), sizes[0][:, None] + sizes[1])
+    if alone:
+        np.fill_diagonal(links, False)
+    found = [pd.DataFrame({"a": left["a"], "linked": links @ right["copies"].to_numpy()})]
+    if not alone:
+        found.append(pd.DataFrame({"a": right["a"], "linked": left["copies"].to_numpy() @ links}))
+    return pd.concat(found)
+
+
+def _link_counts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """(a, linked): the documents outside its own class that each of ``nodes`` (a, component, copies) links with."""
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("n"), F.sum("copies").alias("all"))
+    nodes = materialize(nodes.join(broadcast_if_small(sizes), "component"))
+    # Two classes are a component only by their link.
+    pairs = nodes.where("n = 2").select("a", (F.col("all") - F.col("copies")).alias("linked"))
+    blocks = F.least(F.ceil(F.col("n") / BLOCK), F.greatest(F.lit(BLOCKS), F.ceil(F.col("n") / LARGE_BLOCK))).cast("int")
+    large = nodes.where("n > 2").select("a", "component", "copies", blocks.alias("blocks"))
+
+    def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [s.view(np.int64) for part in slices(batch["text"]) for s in shingle_rows(*word_hashes(part))]
+            yield batch.drop(columns="text").assign(shingles=found)
+
+    texts = docs.select(F.col("doc_id").alias("a"), "text").join(broadcast_if_small(large), "a")
+    sets = texts.select("a", "component", "copies", "blocks", "text").mapInPandas(
+        full, "a long, component long, copies long, blocks int, shingles array<long>")
+    own = F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int")
+    sent = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sent = sent.select("a", "component", "copies", "shingles", F.least("own", "other").alias("low"),
+                       F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("second"))
+    counted = sent.groupBy("component", "low", "high").applyInPandas(_block_links, "a long, linked long")
+    return pairs.unionAll(counted.groupBy("a").agg(F.sum("linked").alias("linked")))
+
+
+def near_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, a, copies, component_id) of every row of ``docs`` (doc_id, text).
+
+    ``a`` is the least document with the same shingles, and ``copies`` the number of all of them.
+    """
     spark = docs.sparkSession
     path = fresh_path(spark, "shingle-sets")
     shingle_sets(docs).write.parquet(path)
     rows = spark.read.parquet(path)
-    classes = rows.where("n_shingles > 0").groupBy("class_hash").agg(F.min("doc_id").alias("a"))
+    classes = rows.where("n_shingles > 0").groupBy("class_hash").agg(F.min("doc_id").alias("a"), F.count("*").alias("copies"))
     members = materialize(rows.select("doc_id", "n_shingles", "class_hash").join(classes, "class_hash", "left")
-                          .select("doc_id", "n_shingles", F.coalesce("a", "doc_id").alias("a")))
+                          .select("doc_id", "n_shingles", F.coalesce("a", "doc_id").alias("a"), "copies"))
     copies = members.where("a != doc_id").select(F.col("doc_id").alias("a")).distinct()
     sets = rows.withColumnRenamed("doc_id", "a").join(broadcast_if_small(copies), "a", "left_anti")
     lists = _lists(sets.where(F.size("firsts") > 0))
@@ -251,9 +324,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = components(links.unionAll(_linked(pairs, docs)))
     least = parts.select(F.col("node").alias("a"), "component")
     return members.join(least, "a", "left").select(
-        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.coalesce("component", "a").alias("component_id"))
+        "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "a", "copies", F.coalesce("component", "a").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links) of every row of ``docs`` (doc_id, text).
+
+    ``n_links`` is the number of other documents that the document itself links with.
+    """
+    groups = materialize(near_groups(docs))
+    nodes = groups.where("doc_id = a and copies > 0").select("a", F.col("component_id").alias("component"), "copies").distinct()
+    return groups.join(_link_counts(nodes, docs), "a", "left").select(
+        "doc_id", "n_shingles", "component_id",
+        (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("linked", F.lit(0))).alias("n_links"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The size of every document's shingle set and the least document of its component."""
+    """Every document's number of shingles, the least document of its component, and its number of links."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -122,6 +122,23 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted({r for r in rows if r != rows[6]}, key=str)
 
 
+def test_every_link_of_a_document_is_counted(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    base = [f"w{k}" for k in range(60)]
+    texts = [(0, None), (1, ""), (2, "alone here")]
+    for _ in range(90):  # one group of near copies, of which many pairs don't link themselves
+        copy = list(base)
+        for at in rng.integers(0, 60, int(rng.integers(0, 3))):
+            copy[at] = f"x{rng.integers(3)}"
+        texts.append((len(texts), " ".join(copy)))
+    texts += [(len(texts), "one pair of texts " * 2), (len(texts) + 1, "one pair of texts " * 2)]
+    sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := (t or "").split()) else set() for i, t in texts}
+    want = {i: sum(i != j and bool(s) and 5 * len(s & o) >= 4 * len(s | o) for j, o in sets.items()) for i, s in sets.items()}
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    monkeypatch.setattr(near_duplicates, "BLOCK", 30)
+    assert {r["doc_id"]: r["n_links"] for r in near_duplicates.near_duplicates(docs).collect()} == want
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, None if i % 10 == 0 else f"s{i % 3}", "word " * (i % 17)) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
