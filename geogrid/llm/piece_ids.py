@@ -22,7 +22,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geogrid.llm.words import SLICE_CHARS, once_per_process, ship_file, slices
+from geogrid.llm.words import once_per_process, ship_file, slices
 
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -30,9 +30,10 @@ SPACE, LETTER, DIGIT, SIGN, SPECIAL = range(5)
 # Special strings are kept as one of these, which no text that Spark holds can contain.
 SURROGATES = 0xD800
 
-MAX_PIECES = 1 << 19
+MAX_PIECES = 1 << 18
 MAX_PIECE_CHARS = 12 * MAX_PIECES
-SLOT_BITS = 21
+SLOT_BITS = 20
+SLICE_CHARS = 250_000  # the arrays of a slice take some 60 bytes per character
 
 _space = regex.compile(r"\s")
 _odd = np.uint64(0x9E3779B97F4A7C15)
@@ -127,7 +128,7 @@ class PieceEncoder:
         splits = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         if splits != [PIECES]:
             raise ValueError("this vocabulary cuts texts in another way")
-        self.model = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None})).model
+        self.model = Tokenizer.from_str(tokenizer_json).model
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.stand_in = {s: chr(SURROGATES + i) for i, s in enumerate(self.special)}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
@@ -238,7 +239,7 @@ class PieceEncoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for null."""
-        for part in slices(texts):
+        for part in slices(texts, SLICE_CHARS):
             if len(part) == 1:  # perhaps a very long one
                 yield np.concatenate([self.encode_sections([s])[0] for s in self.sections(part[0])])
             else:

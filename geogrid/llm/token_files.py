@@ -16,20 +16,17 @@ each other in no fixed order; an empty table gives an empty file set.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from geogrid.llm.token_counts import WordSplitter, text_words
-from geogrid.llm.words import Memory, once_per_process, ship_file, slices, tokenizer_file
+from geogrid.llm import piece_ids
+from geogrid.llm.words import tokenizer_file
 from geogrid.tables import fresh_path, read_table
 
 PRECISION = 20  # frequencies add up to 2**PRECISION
@@ -109,68 +106,28 @@ class RangeCoder:
         return self.ids[out.ravel()[:n]]
 
 
-def library_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: int = END_ID) -> Column:
-    """Ids of ``text`` by the ``tokenizers`` library, then ``end_id``, as 32-bit little-endian bytes.
-
-    For vocabularies that drop white space. Texts are cut into the vocabulary's pieces here, so that
-    the library sees each piece once and repeated ones are looked up.
-    """
-    vocabulary = ship_file(spark, tokenizer_path)
-    key = ("library_ids", hashlib.sha256(vocabulary.value.encode()).hexdigest())
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    def build() -> Memory:
-        spec = json.loads(vocabulary.value)
-        splitter = WordSplitter(spec)
-        steps = [p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] != "Split"]
-        spec |= {"normalizer": None, "truncation": None, "padding": None,
-                 "pre_tokenizer": {"type": "Sequence", "pretokenizers": steps}}
-        tokenizer = Tokenizer.from_str(json.dumps(spec))
-        memory = Memory(lambda pieces: (np.array(e.ids, dtype="<u4").tobytes()
-                                        for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
-
-        def word_ids(words: list[str]) -> Iterator[bytes]:
-            pieces = splitter.pieces(words)
-            of = memory.learn(set().union(*pieces))
-            return (b"".join(map(of, p)) for p in pieces)
-
-        return Memory(word_ids)
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memory = once_per_process(key, build)
-        for texts in batches:
-            for part in slices(texts):
-                words = [text_words(t) for t in part]
-                of = memory.learn(set().union(*words))
-                yield pd.Series([b"".join([*map(of, w), end]) for w in words], dtype="object")
-
-    return encode(text)
-
-
-def id_frequencies(encoded: DataFrame, ids: str = "ids") -> DataFrame:
+def id_frequencies(encoded: DataFrame, stored: str) -> DataFrame:
     """How often each id occurs: one row per id, summed within tasks before the shuffle."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for value in batch[ids]:
-                found = np.bincount(np.frombuffer(value, dtype="<u4"), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype=stored), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"id": seen, "count": total[seen]})
 
-    return encoded.select(ids).mapInPandas(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    return encoded.select("ids").mapInPandas(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def write_token_files(encoded: DataFrame, path: str) -> None:
-    """Write ``encoded`` (doc_id, ids as 32-bit little-endian bytes) as token files below ``path``."""
+def write_token_files(encoded: DataFrame, path: str, stored: str) -> None:
+    """Write ``encoded`` (doc_id, ids as the bytes of integers of numpy's type ``stored``) as token files below ``path``."""
     spark = encoded.sparkSession
-    stored = f"{path}/ids"
-    encoded.select("doc_id", "ids").write.option("compression", "zstd").parquet(stored)
-    encoded = spark.read.parquet(stored)
-    id_frequencies(encoded).coalesce(1).write.parquet(f"{path}/frequencies")
+    width = np.dtype(stored).itemsize
+    encoded.select("doc_id", "ids").write.option("compression", "zstd").parquet(f"{path}/ids")
+    encoded = spark.read.parquet(f"{path}/ids")
+    id_frequencies(encoded, stored).write.parquet(f"{path}/frequencies")
     table = spark.read.parquet(f"{path}/frequencies").toPandas()  # at most one row per vocabulary entry
     shared = spark.sparkContext.broadcast((table["id"].to_numpy(np.int64), table["count"].to_numpy(np.int64)))
 
@@ -181,16 +138,16 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
         held, block_no, first = 0, 0, 0
 
         def block() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(d[1] for d in docs), dtype="<u4")
+            ids = np.frombuffer(b"".join(d[1] for d in docs), dtype=stored)
             states, payload = coder.encode(ids)
-            row = (file_no, block_no, first, len(ids), [d[0] for d in docs], [len(d[1]) // 4 for d in docs],
+            row = (file_no, block_no, first, len(ids), [d[0] for d in docs], [len(d[1]) // width for d in docs],
                    states, payload, zlib.crc32(payload, zlib.crc32(states)))
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK_SCHEMA.split(",")])
 
         for batch in batches:
             for doc in zip(batch["doc_id"].tolist(), batch["ids"]):
                 docs.append(doc)
-                held += len(doc[1]) // 4
+                held += len(doc[1]) // width
                 if held >= BLOCK_IDS:
                     yield block()
                     first, block_no = first + held, block_no + 1
@@ -232,7 +189,8 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_path: s
     """Write all documents as token files, read them back and return each document's place and checksum."""
     path = fresh_path(spark, "token-files")
     docs = read_table(spark, tables_dir, "documents")
-    ids = library_ids(spark, F.col("text"), tokenizer_path or tokenizer_file("word_bpe_49k.json"))
-    write_token_files(docs.select("doc_id", ids.alias("ids")), path)
+    tokenizer_path = tokenizer_path or tokenizer_file("word_bpe_49k.json")
+    ids = piece_ids.text_ids(spark, F.col("text"), tokenizer_path, END_ID)
+    write_token_files(docs.select("doc_id", ids.alias("ids")), path, piece_ids.stored_type(tokenizer_path))
     return read_token_files(spark, path).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from geogrid.llm import bpe, chat_format, licenses, mixing, near_duplicates, token_counts, token_files, toxicity
+from geogrid.llm import bpe, chat_format, licenses, mixing, near_duplicates, piece_ids, token_counts, token_files, toxicity
 from geogrid.llm.words import tokenizer_file
 
 TEXTS = [None, "", " ", "a", "Hello  world's\n\n end ", "aaaaaaa", "ΣΑΣ é é İ", "x\x1cy　z", "<|endoftext|> and <|", "one two " * 3000,
@@ -43,14 +43,14 @@ def test_bpe_matches_the_library_and_round_trips(docs):
 def test_token_files_return_every_id_in_place(spark, docs, scratch):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    ids = token_files.library_ids(spark, F.col("text"), path)
-    token_files.write_token_files(docs.select("doc_id", ids.alias("ids")), f"{scratch}/files")
+    ids, stored = piece_ids.text_ids(spark, F.col("text"), path, 2), piece_ids.stored_type(path)
+    token_files.write_token_files(docs.select("doc_id", ids.alias("ids")), f"{scratch}/files", stored)
     start = 0
     for r in token_files.read_token_files(spark, f"{scratch}/files").orderBy("doc_id").collect():
         want = np.array([*library.encode(TEXTS[r["doc_id"]] or "", add_special_tokens=False).ids, 2], "<u4").tobytes()
         assert (r["start"], zlib.crc32(r["ids"])) == (start, zlib.crc32(want))
         start += len(want) // 4
-    token_files.write_token_files(docs.limit(0).select("doc_id", ids.alias("ids")), f"{scratch}/none")
+    token_files.write_token_files(docs.limit(0).select("doc_id", ids.alias("ids")), f"{scratch}/none", stored)
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
