@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 WORDS = 5
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 19
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _random = np.random.default_rng(20240101)
@@ -16,7 +16,6 @@ _code[0x41:0x5B] = _code[0x61:0x7B]  # A-Z count as a-z
 _space = np.isin(np.arange(256), SPACES)
 _factor = [_random.integers(1, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for _ in range(2 * WORDS)]
 _BASE = 0x9E3779B97F4A7C15
-_powers: list[np.ndarray] = []
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -26,12 +25,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64, at least ``n`` of each."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, 1 << 20)
-        _powers[:] = [np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, dtype=np.uint64)])
-                      for base in (_BASE, pow(_BASE, -1, 1 << 64))]
-    return _powers
+    """``n`` powers of the base and of its inverse modulo 2**64."""
+    return [np.cumprod(np.r_[np.uint64(1), np.full(n - 1, base, dtype=np.uint64)]) for base in (_BASE, pow(_BASE, -1, 1 << 64))]
+
+
+_powers = _power_tables(PIECE_BYTES + 4096)
 
 
 def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +37,7 @@ def _piece_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     gap = np.r_[True, _space[data], True]
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = _power_tables(len(data) + 1)
+    up, down = _powers if len(data) < len(_powers[0]) else _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_code[data] * up[: len(data)], out=sums[1:])
     return _mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64)), starts

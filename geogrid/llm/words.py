@@ -1,9 +1,10 @@
 """Per-process memory of what was computed for a word, shared by the text operators.
 
 Corpora repeat their words, so the operators compute a value once per distinct stretch of
-text between white space and look it up afterwards. The memory holds two generations of a
-fixed number of entries: a full one ages, and words that it lost are only those not seen since.
-That bounds a worker's memory whatever the corpus holds.
+text between white space and look it up afterwards. The memory holds two generations, each of a bounded
+number of words and characters: a full one ages, and words that it lost are only those not seen since.
+Scripts that put no space between words make long ones, so their characters count too. Beside that
+a worker holds the words of one slice of texts.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 SLICE_CHARS = 1_000_000
-MAX_ENTRIES = 250_000
+MAX_ENTRIES = 125_000
+MAX_CHARS = 10 * MAX_ENTRIES
 
 # Python's split() also splits at these four, which are no white space in Unicode.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -48,12 +50,15 @@ class Memory:
         self.max_entries = max_entries
         self.values: dict[str, Any] = {}
         self.older: dict[str, Any] = {}
+        self.chars = 0
 
     def learn(self, words: set[str]) -> Callable[[str], Any]:
         """A lookup that knows all of ``words``."""
-        if len(self.values) > self.max_entries:
-            self.older, self.values = self.values, {}
+        if len(self.values) > self.max_entries or self.chars > MAX_CHARS:
+            self.older = self.values if self.chars <= 2 * MAX_CHARS else {}
+            self.values, self.chars = {}, 0
         missing = words.difference(self.values)
+        self.chars += sum(map(len, missing))
         if missing and self.older:
             self.values.update((w, self.older[w]) for w in missing if w in self.older)
             missing = missing.difference(self.values)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from geogrid.llm import bpe, chat_format, licenses, mixing, near_duplicates, piece_ids, token_counts, token_files, toxicity
+from geogrid.llm import bpe, chat_format, licenses, mixing, near_duplicates, piece_ids, token_counts, token_files, toxicity, words
 from geogrid.llm.words import tokenizer_file
 
 TEXTS = [None, "", " ", "a", "Hello  world's\n\n end ", "aaaaaaa", "ΣΑΣ é é İ", "x\x1cy　z", "<|endoftext|> and <|", "one two " * 3000,
@@ -122,6 +122,28 @@ def test_one_row_of_each_group_of_copies_stays(spark):
     assert sorted(map(tuple, left.collect()), key=str) == sorted({r for r in rows if r != rows[6]}, key=str)
 
 
+def test_the_longest_text_of_an_id_stays(spark):
+    rows = [(7, None), (7, "a longer text of this id"), (7, "short"), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.with_row_keys(docs).select("doc_id", "text").collect())) == [rows[1], rows[3], rows[4]]
+
+
+def test_encoding_takes_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "some text", "en", "s", 9, "x", "y"), (2, None, None, None, None, None, None)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, ids string, decoded string")
+    coded = corpus_pipeline.encode(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["n_tokens"] > 0, r["exact"]) for r in coded] == [(True, True), (False, True)]
+
+
+def test_memory_of_words_is_bounded_by_their_characters(monkeypatch):
+    monkeypatch.setattr(words, "MAX_CHARS", 100)
+    memory = words.Memory(lambda found: [w.upper() for w in found])
+    for i in range(50):
+        known = {"often", f"{i}" * 30}
+        assert {memory.learn(known)(w) for w in known} == {w.upper() for w in known}
+        assert sum(map(len, [*memory.values, *memory.older])) <= 400
+
+
 def test_every_link_of_a_document_is_counted(spark, monkeypatch):
     rng = np.random.default_rng(5)
     base = [f"w{k}" for k in range(60)]
