@@ -27,12 +27,12 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     """One row per ``doc_id`` and all rows without one, each with a ``_key`` of its own.
 
     The key is the ``doc_id``, or a number above all ids where that is null. Of rows that repeat an
-    id, the one of the least text stays.
+    id, the one of the longest text stays.
     """
     named = docs.where("doc_id is not null")
     times = named.groupBy("doc_id").agg(F.count("*").alias("n"))
     repeated = broadcast_if_small(materialize(times.where("n > 1").select("doc_id")))
-    row = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit("")))
+    row = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))  # null comes before any length
     firsts = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(row.alias("row")).select("row.*")
     top = named.agg(F.max("doc_id")).first()[0] or 0
     unnamed = docs.where("doc_id is null").withColumn("_key", F.lit(top + 1) + F.monotonically_increasing_id())
@@ -56,7 +56,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
-    coded = bpe.with_round_trip(docs, tokenizer_file("byte_bpe_50k.json"))
+    coded = bpe.with_round_trip(docs.select("doc_id", "lang", "source", "text"), tokenizer_file("byte_bpe_50k.json"))
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
 
