@@ -129,6 +129,15 @@ def covers_point(edges: Column, px: Column, py: Column) -> Column:
     return (F.size(F.filter(edges, crosses)) % 2 == 1) | F.exists(edges, touches)
 
 
+def edge_distance(edge: Column, px: Column, py: Column) -> Column:
+    """Distance of (px, py) from the nearest point of an edge."""
+    dx, dy = edge["bx"] - edge["ax"], edge["by"] - edge["ay"]
+    along = F.coalesce(F.try_divide((px - edge["ax"]) * dx + (py - edge["ay"]) * dy, dx * dx + dy * dy), F.lit(0.0))
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+    ox, oy = px - edge["ax"] - along * dx, py - edge["ay"] - along * dy
+    return F.sqrt(ox * ox + oy * oy)
+
+
 def classified_rings(vertices: DataFrame) -> DataFrame:
     """Closed polygon rings with their role.
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from geogrid.functions.frames import keep_where
 from geogrid.operators import grid as g
+from geogrid.operators import regions, scan
 from geogrid.sinks.csv import write_hot_cells
-from geogrid.sources.trips import parse_points, parse_times, parse_trips, with_point
+from geogrid.sources.trips import ingest_trips, parse_points, parse_times, parse_trips, with_point
 from geogrid.tables import TRIP_RECORDS, materialize, read_table
 
 
@@ -107,6 +108,17 @@ def cell_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.cell_flows(ends.withColumnsRenamed({"lon": "to_lon", "lat": "to_lat", "from_lon": "lon", "from_lat": "lat"}))
 
 
+def flow_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The taxi region of each cell, by its largest flows: ``x, y, size, centre_x, centre_y``."""
+    return regions.flow_regions(cell_flows(spark, tables_dir))
+
+
+def scan_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten surges of pickups that place and date explain least, best first."""
+    trips = g.assign_cells(ingest_trips(_records(spark, tables_dir)))
+    return scan.scan_clusters(trips.select("x", "y", F.to_date("pickup_ts").alias("day")), g.DAY_OF_MONTH_GRID)
+
+
 def hot_cells_by_day_of_year(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """The 50 hot cells when the time axis is the day of year: ``x, y, z, score``."""
     return hot_cells(spark, tables_dir, k, g.DAY_OF_YEAR_GRID)

@@ -1,4 +1,4 @@
-"""Places where pickups crowd together, found from the pickups alone."""
+"""Places where pickups gather: crowds of their own, and the kerbs of landmarks."""
 
 from __future__ import annotations
 
@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geogrid.operators.density import density_clusters
+from geogrid.operators.geometry import edge_distance
+from geogrid.operators.range_join import contains_join
 from geogrid.plans.colocation import export_trips
+from geogrid.plans.landmarks import places_inside, projected_edges
 from geogrid.tables import materialize
 
 REACH = 200.0  # projected metres
 SHARE = 1000  # a crowd is one of this many trips
 LEAST = 5
+KERB = 50.0
+TILE = 250.0  # of the joins with landmarks and their edges
 
 
 def cluster_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +27,24 @@ def cluster_pickups(spark: SparkSession, tables_dir: str) -> DataFrame:
     trips = materialize(export_trips(spark, tables_dir).withColumnRenamed("line_no", "id"))
     least = max(LEAST, -(-trips.count() // SHARE))
     return density_clusters(trips, REACH, least).select(F.col("id").alias("line_no"), "core", "cluster")
+
+
+def pickups_near_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export pickups inside each landmark polygon and within 50 metres of its outline: ``file_name, record_no, inside, kerb``.
+
+    Every edge is looked up by itself, so a pickup meets only the edges near it, however many a landmark has.
+    """
+    key = ["file_name", "record_no"]
+    polygons = projected_edges(spark, tables_dir)
+    places = materialize(export_trips(spark, tables_dir).groupBy(F.col("x").alias("lon"), F.col("y").alias("lat")).agg(F.count("*").alias("trips")))
+    e = F.col("edge")
+    edges = polygons.select(*key, F.explode("edges").alias("edge")).distinct().select(
+        *key, "edge", (F.least(e["ax"], e["bx"]) - KERB).alias("min_x"), (F.greatest(e["ax"], e["bx"]) + KERB).alias("max_x"),
+        (F.least(e["ay"], e["by"]) - KERB).alias("min_y"), (F.greatest(e["ay"], e["by"]) + KERB).alias("max_y"))
+    near = contains_join(edges, places, TILE).where(edge_distance(e, F.col("lon"), F.col("lat")) <= KERB)
+    found = near.select(*key, "lon", "lat", "trips", F.lit(False).alias("within")).unionByName(
+        places_inside(polygons, places, TILE).withColumn("within", F.lit(True)))
+    once = found.groupBy(*key, "lon", "lat").agg(F.max("within").alias("within"), F.max("trips").alias("trips"))
+    counts = once.groupBy(*key).agg(F.sum(F.when(F.col("within"), F.col("trips"))).alias("inside"),
+                                    F.sum(F.when(~F.col("within"), F.col("trips"))).alias("kerb"))
+    return polygons.select(*key).join(counts, key, "left").fillna(0, ["inside", "kerb"])
