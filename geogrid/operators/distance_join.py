@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from geogrid.functions.frames import keep_where
-from geogrid.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, is_small
+from geogrid.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small, is_small, split_join
 from geogrid.tables import materialize
 
 # Cells per largest radius: the coarse grid of radius_counts has cells of r_max / CELLS_PER_RADIUS.
@@ -69,7 +69,8 @@ def distance_join(centres: DataFrame, points: DataFrame, r: float) -> DataFrame:
                               "ty": F.floor(F.col("cy") / side) + F.col("_dy")})
                 .drop("_dx", "_dy"))
     p = points.withColumns({"tx": F.floor(F.col("x") / side), "ty": F.floor(F.col("y") / side)})
-    pairs = p.join(broadcast_if_small(c), ["tx", "ty"], "inner").drop("tx", "ty")
+    tile = ["tx", "ty"]
+    pairs = (p.join(F.broadcast(c), tile) if is_small(c) else split_join(p, c, tile)).drop(*tile)
     pairs = pairs.withColumn("distance", _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy")))
     return pairs.where(F.col("distance") <= F.lit(side))
 
@@ -197,7 +198,7 @@ def radius_counts(centres: DataFrame, points: DataFrame, radii: list[float],
         # Too many crossed cells to broadcast: collapse duplicate positions first, so the
         # shuffle join carries one weighted row per distinct position.
         pos = pts.groupBy(*cell, "x", "y").agg(F.sum("w").alias("w"))
-        opened = probe.join(pos, cell, "inner")
+        opened = split_join(pos, probe, cell)
     opened = opened.withColumn("d", _dist(F.col("x"), F.col("y"), F.col("cx"), F.col("cy")))
     opened = opened.select(*key, "w", "f_end", _first_step(rs, lambda r: F.col("d") <= r).alias("s_in"))
     point_events = _spans(opened, key, "s_in", "f_end", "w", n_steps)

@@ -28,7 +28,7 @@ from geogrid.operators.extent import extent
 from geogrid.operators.nearest import nearest_centres
 from geogrid.plans.landmarks import names_by_landmark, projected_landmarks
 from geogrid.sources.exports import coordinate_points, export_points
-from geogrid.tables import EXPORT_ROWS, POINT_ROWS, read_table
+from geogrid.tables import EXPORT_ROWS, POINT_ROWS, materialize, read_table
 
 LANDMARK_KEY = ("file_name", "record_no")
 
@@ -54,9 +54,20 @@ def trip_extent_of(trips: DataFrame) -> DataFrame:
     return extent(trips)
 
 
+def merged(trips: DataFrame) -> DataFrame:
+    """Positions of ``trips`` with their ``weight``: ``x, y, weight``.
+
+    Materialised, so the text of the trips is parsed once for the extent, the cell totals and the point tests.
+    The number of partitions is fixed: the table is small, but each position is tested against many circles.
+    """
+    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(trips.groupBy("x", "y").agg(F.count("*").alias("weight")).repartition(partitions, "x", "y"))
+
+
 def radii_of(trips: DataFrame) -> tuple[list[float], dict]:
-    """The ten radii and the extent row of ``trips`` (one small aggregate, read back)."""
-    row = trip_extent_of(trips).first().asDict()
+    """The ten radii and the extent row of ``merged`` trips (one small aggregate, read back)."""
+    row = extent(trips, count=F.sum("weight")).first().asDict()
+    row["n"] = row["n"] or 0
     return steps_of(row["width"], row["height"]), row
 
 
@@ -91,24 +102,24 @@ def distance_join(spark: SparkSession, tables_dir: str, r: float = 200.0) -> Dat
 
 
 def landmark_counts(centres: DataFrame, trips: DataFrame, radii: list[float]) -> DataFrame:
-    """Trips within each radius of each landmark: ``file_name, record_no, step, distance, pickups``."""
+    """``merged`` trips within each radius of each landmark: ``file_name, record_no, step, distance, pickups``."""
     if not radii:  # no trips, no study area
         nothing = {"step": "int", "distance": "double", "pickups": "bigint"}
         return centres.where(F.lit(False)).select(*LANDMARK_KEY, *[F.lit(None).cast(t).alias(c) for c, t in nothing.items()])
-    counts = radius_counts(centres, trips.select("x", "y"), radii, LANDMARK_KEY)
+    counts = radius_counts(centres, trips, radii, LANDMARK_KEY)
     return counts.withColumnRenamed("count", "pickups")
 
 
 def landmark_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export pickups within each of the ten radii of each landmark."""
-    trips = export_trips(spark, tables_dir)
+    trips = merged(export_trips(spark, tables_dir))
     radii, _ = radii_of(trips)
     return landmark_counts(landmark_centres(spark, tables_dir), trips, radii)
 
 
 def landmark_pickup_counts_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinate-file pickups within each of the ten radii of each landmark."""
-    trips = coordinate_trips(spark, tables_dir)
+    trips = merged(coordinate_trips(spark, tables_dir))
     radii, _ = radii_of(trips)
     return landmark_counts(landmark_centres(spark, tables_dir), trips, radii)
 
@@ -126,13 +137,14 @@ def pair_totals(spark: SparkSession, centres: DataFrame, trips: DataFrame,
 
 def pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative landmark-pickup pair counts at the ten radii, export pickups."""
-    trips = export_trips(spark, tables_dir)
+    trips = merged(export_trips(spark, tables_dir))
     radii, _ = radii_of(trips)
     return pair_totals(spark, landmark_centres(spark, tables_dir), trips, radii)
 
 
 def ripley(spark: SparkSession, tables_dir: str, trips: DataFrame) -> DataFrame:
     """Ripley's K and L per radius: ``step, distance, observed_l, difference, status``."""
+    trips = merged(trips)
     radii, ext = radii_of(trips)
     n_t = ext["n"]
     centres = landmark_centres(spark, tables_dir)
@@ -154,6 +166,7 @@ def ripley_by_group(spark: SparkSession, tables_dir: str, trips: DataFrame, grou
     pooled test; each group uses its own number of ``landmarks``, so one that is clustered near
     pickups stands out from the others.
     """
+    trips = merged(trips)
     radii, ext = radii_of(trips)
     per = landmark_counts(landmark_centres(spark, tables_dir), trips, radii).join(groups, list(LANDMARK_KEY), "left")
     by_group = per.groupBy(F.coalesce(group, F.lit("")).alias(group), "step", "distance").agg(
@@ -181,7 +194,7 @@ def colocation_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buffer_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Circles of the ten co-location radii round every landmark, with their bounding boxes."""
-    radii, _ = radii_of(export_trips(spark, tables_dir))
+    radii, _ = radii_of(merged(export_trips(spark, tables_dir)))
     circles = circles_of(landmark_centres(spark, tables_dir), radii).withColumnsRenamed({"cx": "x", "cy": "y"})
     return circles.select(*LANDMARK_KEY, "step", "x", "y", "radius", "min_x", "min_y", "max_x", "max_y")
 

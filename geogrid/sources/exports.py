@@ -34,7 +34,8 @@ def make_points(coords: DataFrame, x_col: str = "x", y_col: str = "y") -> DataFr
     """Points from coordinate text through DECIMAL(24,14): ``line_no, lon, lat``.
 
     Values are rounded half away from zero to 14 places, then taken as the nearest double.
-    Lines where either value is not a decimal number are dropped.
+    Lines where either value is not a decimal number are dropped, and so are values with an exponent
+    (``-7.39e1``): fixed-point exports don't write any, so one is a sign of a damaged line.
     """
     pts = with_fixed_point_doubles(
         coords.select("line_no", x_col, y_col), {"lon": x_col, "lat": y_col}
