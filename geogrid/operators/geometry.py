@@ -138,6 +138,14 @@ def edge_distance(edge: Column, px: Column, py: Column) -> Column:
     return F.sqrt(ox * ox + oy * oy)
 
 
+def outline_distance(a: Column, b: Column) -> Column:
+    """The greatest distance from a vertex of the edges ``a`` or ``b`` to the nearest point of the other ones."""
+    def farthest(vertices: Column, edges: Column) -> Column:
+        return F.array_max(F.transform(vertices, lambda v: F.array_min(F.transform(edges, lambda e: edge_distance(e, v["ax"], v["ay"])))))
+
+    return F.greatest(farthest(a, b), farthest(b, a))
+
+
 def classified_rings(vertices: DataFrame) -> DataFrame:
     """Closed polygon rings with their role.
 

@@ -59,7 +59,10 @@ def split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], share: float
     """Inner shuffle join of ``rows`` with ``lookup`` on ``keys``, with hot keys dealt to ``HOT_PARTS`` tasks.
 
     The rows of a hot key are told apart by all their columns, and its lookup rows are repeated for every part.
+    Streams are joined as they are: what is hot in them isn't known beforehand.
     """
+    if rows.isStreaming:
+        return rows.join(lookup, keys)
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n")))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     hot = F.broadcast(counts.where(F.col("_n") > total * share).select(*keys, F.lit(HOT_PARTS).alias("_parts")))

@@ -14,7 +14,7 @@ from geogrid.functions.frames import keep_where
 from geogrid.operators import grid as g
 from geogrid.operators import regions, scan
 from geogrid.sinks.csv import write_hot_cells
-from geogrid.sources.trips import ingest_trips, parse_points, parse_times, parse_trips, with_point
+from geogrid.sources.trips import ingest_trips, parse_points, parse_times, parse_trips, with_point, with_time
 from geogrid.tables import TRIP_RECORDS, materialize, read_table
 
 
@@ -108,6 +108,21 @@ def cell_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.cell_flows(ends.withColumnsRenamed({"lon": "to_lon", "lat": "to_lat", "from_lon": "lon", "from_lat": "lat"}))
 
 
+def flow_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell and hour of day, drop-offs less pickups: ``x, y, hour, pickups, dropoffs, imbalance``.
+
+    The two ends of a trip are read separately, so one that can't be read doesn't hide the other. Each row gives
+    its ends where it lies, and only sums are shuffled.
+    """
+    ends = F.inline(F.array(F.struct(F.col("pickup_point").alias("point"), F.col("pickup_time").alias("time"), F.lit(1).alias("pickup")),
+                            F.struct(F.col("dropoff_point").alias("point"), F.col("dropoff_time").alias("time"), F.lit(0).alias("pickup"))))
+    read = with_time(with_point(_records(spark, tables_dir).select(ends), "point"), "time")
+    known = keep_where(read, F.col("lon").isNotNull() & F.col("pickup_ts").isNotNull(), ["lon", "lat", "pickup_ts", "pickup"])
+    cells = g.clip_to_grid(known, g.HOUR_GRID).groupBy("x", "y", F.col("z").alias("hour"))
+    counts = cells.agg(F.sum("pickup").alias("pickups"), F.sum(1 - F.col("pickup")).alias("dropoffs"))
+    return counts.withColumn("imbalance", F.col("dropoffs") - F.col("pickups"))
+
+
 def flow_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The taxi region of each cell, by its largest flows: ``x, y, size, centre_x, centre_y``."""
     return regions.flow_regions(cell_flows(spark, tables_dir))

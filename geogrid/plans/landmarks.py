@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geogrid.functions.frames import keep_where
 from geogrid.operators import geometry as geo
 from geogrid.operators.extent import extent
 from geogrid.operators.range_join import DEFAULT_TILE, contains_join
@@ -96,6 +97,28 @@ def pickups_in_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.join(counts, key, "left").select(*key, "name", "category", F.coalesce("pickups", F.lit(0)).alias("pickups"))
 
 
+def duplicate_landmarks(spark: SparkSession, tables_dir: str, within: float = 10.0) -> DataFrame:
+    """Pairs of polygons whose outlines are at most ``within`` metres apart: ``file_name, record_no, other_file, other_no, distance``.
+
+    The bounding boxes of such a pair differ by no more on any side, so only polygons whose lower left corners share
+    or touch a small cell are compared, and only the outlines of equal boxes are measured.
+    """
+    polygons = projected_edges(spark, tables_dir)
+    low, high = [F.array_min("edges.ax"), F.array_min("edges.ay")], [F.array_max("edges.ax"), F.array_max("edges.ay")]
+    shapes = materialize(polygons.select(F.struct("file_name", "record_no").alias("key"), "edges", F.array(*low, *high).alias("box"),
+                                         F.floor(low[0] / within).alias("cx"), F.floor(low[1] / within).alias("cy")))
+    near = F.sequence(F.lit(-1), F.lit(1))
+    left = shapes.withColumn("dx", F.explode(near)).withColumn("dy", F.explode(near)).select(
+        "key", "edges", "box", (F.col("cx") + F.col("dx")).alias("cx"), (F.col("cy") + F.col("dy")).alias("cy")).alias("a")
+    right = shapes.alias("b")
+    same_box = F.forall(F.zip_with("a.box", "b.box", lambda p, q: F.abs(p - q)), lambda d: d <= within)
+    pairs = left.join(right, (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy")) & (F.col("a.key") < F.col("b.key")) & same_box)
+    pairs = pairs.select("a.key", F.col("b.key").alias("other"), geo.outline_distance(F.col("a.edges"), F.col("b.edges")).alias("distance"))
+    return keep_where(pairs, F.col("distance") <= within, ["key", "other", "distance"]).select(
+        "key.file_name", "key.record_no", F.col("other.file_name").alias("other_file"), F.col("other.record_no").alias("other_no"),
+        F.round("distance", 3).alias("distance"))
+
+
 def write_ingested_landmarks(spark: SparkSession, tables_dir: str, polygons_path: str,
                              rejects_path: str, mode: str = "overwrite") -> None:
     """Write the polygon table and the list of rejected files as Parquet."""

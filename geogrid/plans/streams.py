@@ -12,7 +12,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from geogrid.streaming import jobs
-from geogrid.tables import TRIP_RECORDS, ZONE_RECTS, fresh_path, read_table, table_path
+from geogrid.tables import TRIP_RECEIPTS, TRIP_RECORDS, ZONE_RECTS, fresh_path, read_table, table_path
 
 
 def ingest_trips_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,3 +44,11 @@ def hot_cells_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     stream = jobs.trip_record_stream(spark, table_path(tables_dir, TRIP_RECORDS))
     jobs.run_to_end(jobs.start_cell_counts(stream, out, ranking_k=k))
     return jobs.latest_snapshot(spark, posixpath.join(out, "ranking"))
+
+
+def refused_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records that the gateway received but the feed lacks: ``record_id, receipts, first_received_at, last_received_at``."""
+    out = out_dir or fresh_path(spark, "refused-records")
+    rows, receipts = (jobs.trip_record_stream(spark, table_path(tables_dir, t)) for t in (TRIP_RECORDS, TRIP_RECEIPTS))
+    jobs.run_to_end(jobs.start_refused_records(rows, receipts, out))
+    return jobs.refused_records(spark, out)

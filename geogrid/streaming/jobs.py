@@ -14,6 +14,8 @@ are idempotent per batch id, and a replayed batch rewrites the same output.
   current table as a snapshot under ``snapshots/batch_id=N``; the newest is current.
 * ``start_hot_cells``: the cell counts, and after each batch the Gi* ranking of the complete
   current table, under ``ranking/batch_id=N``.
+* ``start_refused_records``: receipts and trip rows joined by record id, in whatever order they
+  arrive. Each batch writes the records that it changed under ``changes/batch_id=N``.
 
 No watermark is used: late records (uploaded days after the trip) count like any other.
 """
@@ -133,6 +135,30 @@ def start_zone_counts(records: DataFrame, zone_lines: DataFrame, out_dir: str,
             .outputMode("complete").foreachBatch(sink).start())
 
 
+def start_refused_records(records: DataFrame, receipts: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Follow which received records lack a trip row.
+
+    A record's row and receipts can lie far apart, so its state stays: whether a trip row came, and the number, first
+    and last of its receipts. Both streams are summed into it, which needs no join and no order of arrival.
+    """
+    use_rocksdb_state(records.sparkSession)
+    came = receipts.select("record_id", "received_at", F.lit(0).alias("row")).unionByName(
+        records.select("record_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit(1).alias("row")))
+    state = came.groupBy("record_id").agg(
+        F.max("row").alias("in_feed"), F.count("received_at").alias("receipts"),
+        F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at"))
+    return (_writer(state, posixpath.join(out_dir, "_checkpoints", "refused"), trigger or {"availableNow": True})
+            .outputMode("update").foreachBatch(_snapshot_sink(posixpath.join(out_dir, "changes"))).start())
+
+
+def refused_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current list: received records whose latest state has no trip row."""
+    changes = spark.read.parquet(posixpath.join(out_dir, "changes"))
+    state = F.struct("in_feed", "receipts", "first_received_at", "last_received_at")
+    latest = changes.groupBy("record_id").agg(F.max_by(state, "batch_id").alias("state")).select("record_id", "state.*")
+    return latest.where("in_feed = 0").drop("in_feed")
+
+
 def run_to_end(queries: list[StreamingQuery] | StreamingQuery) -> None:
     """Wait for queries started with an ``availableNow`` trigger to finish; re-raise failures."""
     for q in queries if isinstance(queries, list) else [queries]:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from geogrid.functions.zorder import morton_key, quantize
-from geogrid.operators.layout import cluster_by_space
+from geogrid.operators.layout import cluster_by_space, files_near, read_near, write_indexed
+from geogrid.operators.range_join import join_zone_tiles, prepare_zones
+from geogrid.plans import hot_zones
 
 
 def test_morton_key_interleaves_bits(spark):
@@ -28,3 +32,24 @@ def test_hot_position_is_spread_over_partitions(spark):
     assert max(sizes) < 2 * min(sizes)
     spans = laid.groupBy("p").agg(F.min("zkey").alias("lo"), F.max("zkey").alias("hi")).orderBy("lo").collect()
     assert all(a.hi <= b.lo for a, b in zip(spans, spans[1:]))
+
+
+def test_small_zones_open_few_files(spark, scratch):
+    rows = [(i, -74.3 + i % 200 * 4e-3, 40.4 + i // 200 * 1e-2) for i in range(20000)]
+    points = spark.createDataFrame(rows, "record_id bigint, lon double, lat double")
+    write_indexed(points, f"{scratch}/layout", 0.02, partitions=20)
+    zones = spark.createDataFrame([("a", -74.1, 40.6, -74.05, 40.65), ("b", -73.9, 40.9, -73.9, 40.9)],
+                                  "rectangle string, min_x double, min_y double, max_x double, max_y double")
+    tiles = prepare_zones(zones)
+    near = read_near(spark, f"{scratch}/layout", tiles)
+    count = lambda p: sorted(map(tuple, join_zone_tiles(tiles, p).groupBy("rectangle").count().collect()))
+    assert count(near) == count(points) and count(points)
+    assert 0 < len(files_near(spark, f"{scratch}/layout", tiles)) <= 5
+    nowhere = prepare_zones(zones.withColumns({"min_y": F.lit(80.0), "max_y": F.lit(81.0)}))
+    assert read_near(spark, f"{scratch}/layout", nowhere).count() == 0
+
+
+def test_zone_counts_from_the_layout(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    want = sorted(map(tuple, hot_zones.hot_zone_report(spark, folder).collect()))
+    assert sorted(map(tuple, hot_zones.layout_zone_counts(spark, folder).collect())) == want
