@@ -9,8 +9,9 @@ A text weighs as much as its worst stretch of ``STRETCH`` words, so length alone
 
 The English word lists are built in. Insults of other languages, and new ones, are learned as
 word beginnings from labelled documents by sequential covering: the beginning that explains most
-toxic documents not yet explained, and hardly any clean one, is taken first, until none explains
-enough. A logistic curve fitted on the same sample turns clause sums into scores from 0 to 1.
+toxic documents not yet explained is taken first, until none explains enough. Hardly any clean document may
+hold it, or it must be far rarer among the words of clean documents than of toxic ones. One of the second
+kind is only suspect: a long text needs several in one stretch to be toxic, a short one a single one. A logistic curve fitted on the same sample turns clause sums into scores from 0 to 1.
 Both fits use at most ``SAMPLE_ROWS`` documents of each label, whatever the corpus holds.
 
 Defined results: null and empty texts score as a text without any clause; labels that are null
@@ -43,16 +44,20 @@ REPORTS = "said says say wrote writes claimed claims called reported quoted alle
 REPORTED = rb"(?P<reported>r[wy]{0,5}?)?"
 NEGATED = rb"(?P<negated>nw{0,2}?)?"
 AIMED = rb"(?P<aimed>yw{0,3}?)?"
-INSULT = rb"(?P<insult>i+)(?P<after>w{0,2}?y)?"
+INSULT = rb"(?P<insult>i+|s+)(?P<after>w{0,2}?y)?"
 THREAT = rb"(?P<threat>tw{0,2}?y)"
 CLAUSE = re.compile(REPORTED + AIMED + NEGATED + b"(?:" + INSULT + b"|" + THREAT + b")")
 WEIGHTS = {"reported": 0.5, "negated": 0.4, "aimed": 1.5, "after": 1.3, "threat": 1.5}
 
 STRETCH = 200  # words
+# What a suspect word weighs in a long and in a short text; from this number of words on, the weight falls.
+SUSPECT = 0.5, 1.0
+SUSPECT_WORDS = 100
 
 SAMPLE_ROWS = 3000
 HOLD = 0.1  # how firmly the score curve is held near START
 LEAST_SUPPORT = 0.004  # of the sampled toxic documents, and three documents at least
+SUSPECT_RATIO = 20  # of the shares in toxic and clean words
 BEGINNINGS = (4, 5, 6, 7)
 MAX_CANDIDATES = 5000
 START = (-2.5, 4.0)  # intercept and slope of the score curve where labels say nothing
@@ -66,6 +71,7 @@ class Grammar:
     """The word classes and the score curve."""
 
     beginnings: tuple[str, ...] = ()
+    suspects: tuple[str, ...] = ()
     curve: tuple[float, float] = START
     classes: dict[str, bytes] = field(init=False)
 
@@ -76,7 +82,8 @@ class Grammar:
     def symbols(self, stretch: str) -> bytes:
         """Symbols of a stretch between white space: usually a word and the sign behind it."""
         return b"".join(
-            b"." if w in ".!?;:" else self.classes.get(w) or (b"i" if w.startswith(self.beginnings) else b"w")
+            b"." if w in ".!?;:" else self.classes.get(w) or (
+                b"i" if w.startswith(self.beginnings) else b"s" if w.startswith(self.suspects) else b"w")
             for w in _token.findall(stretch.lower()))
 
     @staticmethod
@@ -84,9 +91,11 @@ class Grammar:
         """The largest sum of clause weights in any stretch of the text."""
         most = total = 0.0
         held: deque[tuple[int, float]] = deque()
-        if b"i" in symbols or b"t" in symbols:
+        if b"i" in symbols or b"s" in symbols or b"t" in symbols:
+            suspect = min(max(SUSPECT[0], SUSPECT_WORDS / len(symbols)), SUSPECT[1])
             for clause in CLAUSE.finditer(symbols):
-                weight = float(len(clause["insult"] or b"i"))
+                insult = clause["insult"] or b"i"
+                weight = len(insult) * (suspect if insult[:1] == b"s" else 1.0)
                 for part, factor in WEIGHTS.items():
                     if clause[part]:
                         weight *= factor
@@ -117,9 +126,15 @@ def clause_weight(text: Column, grammar: Grammar) -> Column:
     return weigh(text)
 
 
-def _beginnings(text: str | None) -> set[str]:
-    words = {w for w in _token.findall((text or "").lower()) if len(w) >= BEGINNINGS[0]}
-    return {w[:k] for w in words for k in BEGINNINGS if len(w) >= k}
+def _beginnings(text: str | None) -> Counter:
+    """How often each beginning occurs, and the empty one for all words."""
+    found = Counter()
+    for word, n in Counter(_token.findall((text or "").lower())).items():
+        found[""] += n
+        for k in BEGINNINGS:
+            if len(word) >= k:
+                found[word[:k]] += n
+    return found
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -132,23 +147,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     return materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
 
 
-def learn_beginnings(sample: DataFrame) -> tuple[str, ...]:
-    """Word beginnings that mark toxic documents, by sequential covering."""
+def learn_beginnings(sample: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """Word beginnings that mark toxic documents, by sequential covering: sure ones and suspect ones."""
+    columns = ["toxic", "clean", "toxic_words", "clean_words"]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = {True: Counter(), False: Counter()}
+        seen = [Counter() for _ in columns]
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[bool(toxic)].update(_beginnings(text))
-        marks = list(seen[True] | seen[False])
-        yield pd.DataFrame({"mark": pd.Series(marks, dtype="object"), "toxic": [seen[True][m] for m in marks], "clean": [seen[False][m] for m in marks]})
+                found = _beginnings(text)
+                seen[0 if toxic else 1].update(found.keys())
+                seen[2 if toxic else 3].update(found)
+        marks = list(seen[0] | seen[1])
+        yield pd.DataFrame({"mark": pd.Series(marks, dtype="object")} | {c: [s[m] for m in marks] for c, s in zip(columns, seen)})
 
     toxic_rows = sample.where("toxic").count()
     least = max(3, round(LEAST_SUPPORT * toxic_rows))
-    counts = sample.mapInPandas(count, "mark string, toxic long, clean long").groupBy("mark").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    candidates = [r["mark"] for r in counts.where((F.col("toxic") >= least) & (F.col("clean") * 50 <= F.col("toxic")))
-                  .orderBy(F.desc("toxic"), "mark").limit(MAX_CANDIDATES).collect()]
+    counts = materialize(sample.mapInPandas(count, "mark string, " + ", ".join(f"{c} long" for c in columns)).groupBy("mark").agg(
+        *[F.sum(c).alias(c) for c in columns]))
+    words = counts.where("mark = ''").first()
+    ratio = SUSPECT_RATIO * words["toxic_words"] / max(words["clean_words"], 1) if words else 0.0
+    sure = F.col("clean") * 50 <= F.col("toxic")
+    rarer = (F.col("toxic_words") >= F.col("clean_words") * ratio) & (F.col("toxic_words") >= F.col("toxic") * 1.5)
+    useful = counts.where((F.col("toxic") >= least) & (F.col("mark") != "") & (sure | rarer)).select("mark", "toxic", sure.alias("sure"))
+    rows = useful.orderBy(F.desc("toxic"), "mark").limit(MAX_CANDIDATES).collect()
+    candidates, is_sure = [r["mark"] for r in rows], [r["sure"] for r in rows]
     number = {m: i for i, m in enumerate(candidates)}
     insults = set(INSULTS)
 
@@ -158,17 +181,17 @@ def learn_beginnings(sample: DataFrame) -> tuple[str, ...]:
             open_texts = (t for t in batch["text"] if t and insults.isdisjoint(_token.findall(t.lower())))
             yield pd.DataFrame({"marks": [sorted(number[m] for m in _beginnings(t) if m in number) for t in open_texts]})
 
-    rows = sample.where("toxic").select("text").mapInPandas(marks_in, "marks array<int>").collect()
-    left = [set(r["marks"]) for r in rows]
+    found = sample.where("toxic").select("text").mapInPandas(marks_in, "marks array<int>").collect()
+    left = [set(r["marks"]) for r in found]
     taken = []
     while left:
         gain = Counter(m for marks in left for m in marks)
-        best = max(gain, key=lambda m: (gain[m], -len(candidates[m]), candidates[m]), default=None)
+        best = max(gain, key=lambda m: (gain[m], is_sure[m], len(candidates[m]), candidates[m]), default=None)
         if best is None or gain[best] < least:
             break
-        taken.append(candidates[best])
+        taken.append(best)
         left = [marks for marks in left if best not in marks]
-    return tuple(taken)
+    return tuple(candidates[m] for m in taken if is_sure[m]), tuple(candidates[m] for m in taken if not is_sure[m])
 
 
 def fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -190,7 +213,7 @@ def fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def learn_grammar(docs: DataFrame, labels: DataFrame) -> Grammar:
     """A grammar fitted to the documents that ``labels`` (doc_id, toxic) covers."""
     sample = labelled_sample(docs, labels)
-    grammar = Grammar(learn_beginnings(sample))
+    grammar = Grammar(*learn_beginnings(sample))
     rows = sample.select(clause_weight(F.col("text"), grammar).alias("weight"), "toxic").toPandas()
     if len(rows):
         grammar.curve = fit_curve(rows["weight"].to_numpy(), rows["toxic"].to_numpy(dtype=float))

@@ -80,6 +80,18 @@ def test_grammar_learns_insults_and_survives_missing_labels(spark):
     assert toxicity.learn_grammar(docs, labels.limit(0)).curve == toxicity.START
 
 
+def test_grammar_learns_words_that_clean_texts_hold_rarely(spark):
+    calm = "quiet words about rivers here and hills there go on again and again "
+    rows = [(i, calm * 10 + "grumbold here grumbolder there grumbolt again " if i % 2 else calm * 40 + ("one grumbold " if i % 8 == 0 else ""))
+            for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    grammar = toxicity.learn_grammar(docs, labels)
+    assert grammar.suspects == ("grumbol",) and not grammar.beginnings
+    scores = {r["doc_id"]: r["score"] for r in toxicity.with_toxicity(docs, grammar).collect()}
+    assert min(scores[i] for i in range(1, 80, 2)) >= toxicity.THRESHOLD > max(scores[i] for i in range(0, 80, 2))
+
+
 def brute_components(texts):
     sets = {}
     for i, text in texts:
