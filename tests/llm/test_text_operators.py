@@ -185,6 +185,23 @@ def test_mix_meets_its_targets(spark):
     assert mixing.targets([10, 10, 1]) == [pytest.approx(6.0), pytest.approx(12.0), 3.0]
 
 
+def test_small_sources_come_near_their_targets(spark, scratch):
+    rng = np.random.default_rng(1)
+    sizes = rng.lognormal(5, 1.2, 700).astype(int) + 1
+    rows = [(i, None if i % 9 == 0 else f"s{i % 11}", "w " * int(n)) for i, n in enumerate(sizes)] + [(None, "s1", "w w"), (None, "s1", "w"), (700, "s2", None)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{scratch}/documents.parquet")
+    mixed = mixing.document_mix(spark, scratch)
+    found = mixed.collect()
+    assert len(found) == len(rows) and all(r["taken"] <= 3 * r["size"] for r in found)
+    source = {i: s for i, s, _ in rows}
+    taken, target = {}, {}
+    for r in found:
+        s = source[r["doc_id"]] if r["doc_id"] is not None else "s1"
+        taken[s], target[s] = taken.get(s, 0) + r["taken"], r["target"]
+    assert all(abs(taken[s] - target[s]) <= 0.01 * target[s] for s in taken)
+    assert sorted(map(str, found)) == sorted(map(str, mixing.document_mix(spark, scratch).collect()))
+
+
 def test_license_phrases_and_templates(spark):
     texts = [None, "Licensed under the Apache License, Version 2.0.", "All Rights  reserved. CC-BY cc by", "apache licence of the version",
              "word " * 200 + "released under the MIT license " + "word " * 200]
