@@ -240,3 +240,45 @@ def test_chat_windows_read_back(spark):
     starts = back.where("conv_id = 1 and at = 0").collect()
     assert {r["role"] for r in starts} == {"system"}
     assert back.where("conv_id = 2 and mark = 'learn'").count() == 2
+
+
+def plain_windows(sizes, budget, history_turns, history_budget):
+    """Windows as lists of (place, repeated), turn by turn; the first turn is the system turn."""
+    windows, used = [], 0
+    for i, size in enumerate(sizes):
+        size = size if i else 0
+        if not windows or used + size > budget:
+            past, spent = [], 0
+            for j in range(i - 1, max(i - 1 - history_turns, -1), -1):
+                spent += sizes[j] if j else 0
+                if spent > history_budget or sizes[0] + spent + size > budget:
+                    break
+                past.append(j)
+            windows.append([(j, True) for j in sorted({0, *past} if i else past)])
+            used = sizes[0] + sum(sizes[j] for j in past if j)
+        windows[-1].append((i, False))
+        used += size
+    return windows
+
+
+@pytest.mark.parametrize("budget, history_turns, history_budget", [(1024, 2, 256), (300, 3, 500), (700, 0, 0)])
+def test_chat_windows_keep_to_their_budget(spark, budget, history_turns, history_budget):
+    rng = np.random.default_rng(budget)
+    sizes = [40, 600, 600, 600, *map(int, rng.integers(1, 250, 200)), 2000, 3, 3]
+    turns = [(7, i, "user" if i % 2 else "assistant" if i else "system", str(i), n) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string, tokens int")
+    windows = chat_format.format_windows(table, budget, history_turns, history_budget)
+    got = {}
+    for r in chat_format.read_turns(windows).orderBy("window", "at").collect():
+        got.setdefault(r["window"], []).append((int(r["text"]), r["mark"] == "seen"))
+    assert list(got.values()) == plain_windows(sizes, budget, history_turns, history_budget)
+    for held in got.values():
+        new = [i for i, again in held if not again]
+        assert sum(sizes[i] for i, _ in held) <= budget or len(new) == 1
+
+
+def test_long_chats_are_cut_in_stretches(spark):
+    turns = spark.range(1000).selectExpr("id % 2 as conv_id", "id as turn", "'user' as role", "cast(id as string) as text")
+    back = chat_format.read_turns(chat_format.format_windows(turns)).where("mark != 'seen'")
+    assert [r["text"] for r in back.where("conv_id = 1").orderBy("window", "at").collect()] == [str(i) for i in range(1, 1000, 2)]
+    assert chat_format.format_windows(turns.limit(0)).count() == 0
