@@ -4,7 +4,8 @@ A few Gaussian projections turn every vector into a point of low dimension. Squa
 between points, relative to those between the vectors, then follow a chi-square distribution. Each
 block of vectors keeps its points in the leaves of a kd-tree. A query takes the leaves by distance,
 nearest first, and compares the vectors in them exactly; it stops at the first leaf so far away
-that a vector closer than the k-th best found would, with the wanted confidence, have been met.
+that a vector clearly closer than the k-th best found would, with the wanted confidence, have been met.
+Clearly closer means by ``NEARER``: without it, vectors that differ little in distance would all be compared.
 
 Nearness is the inner product. One more component, which makes all vectors equally long, turns it
 into a distance, so vectors of any length can be searched.
@@ -28,6 +29,7 @@ from geogrid.tables import read_table
 DIMENSIONS = 8  # even, for the closed form of the distribution
 LEAF_ROWS = 128
 CONFIDENCE = 0.9
+NEARER = 2.0  # ratio of squared distances
 SEED = 5
 
 
@@ -64,7 +66,7 @@ def nearest_vectors(vectors: DataFrame, k: int, is_query, confidence: float = CO
     width, longest = max(width or 0, 1), longest or 0.0
     directions = np.random.default_rng(SEED).standard_normal((width + 1, DIMENSIONS))
 
-    def search(query_ids, queries, ids, matrix):
+    def search(query_ids, queries, ids, matrix, reached):
         added = np.sqrt(np.maximum(longest - (matrix**2).sum(axis=1), 0))
         points = matrix @ directions[:-1] + np.outer(added, directions[-1])
         leaves = kd_leaves(points)
@@ -75,13 +77,13 @@ def nearest_vectors(vectors: DataFrame, k: int, is_query, confidence: float = CO
         gap = (gap**2).sum(axis=2)
         order = np.argsort(gap, axis=1)
         size = (queries**2).sum(axis=1) + longest  # squared distance is this less twice the product
-        reached = np.full(len(queries), -np.inf)
+        reached = reached.copy()
         best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         active = np.arange(len(queries))
         for step in range(len(leaves)):
             leaf = order[active, step]
             distance = np.maximum(size[active] - 2 * reached[active], 1e-12)
-            going = chi_square_share(gap[active, leaf] / distance) < confidence
+            going = chi_square_share(NEARER * gap[active, leaf] / distance) < confidence
             active, leaf = active[going], leaf[going]
             if not len(active):
                 break
@@ -97,7 +99,7 @@ def nearest_vectors(vectors: DataFrame, k: int, is_query, confidence: float = CO
             full = np.bincount(best[0], minlength=len(queries)) >= k
             lowest = np.full(len(queries), np.inf)
             np.minimum.at(lowest, best[0], best[2])
-            reached[full] = lowest[full]
+            reached[full] = np.maximum(reached[full], lowest[full])
         return tuple(best)
 
     return search_blocks(packed(known.where(is_query), width, QUERY_ROWS), packed(known, width), search, width, k, "double")

@@ -5,7 +5,8 @@ rotation by the right singular vectors of the whole table moves most of every ve
 first components. For a query, the partial sum over those plus the product of the remaining
 lengths bounds the inner product from above (Cauchy-Schwarz); only candidates whose bound reaches
 the query's k-th best score so far are computed in full, and a scan ends when even the lengths'
-product is below it for all queries.
+product is below it for all queries. The longest vectors are searched first, and what they reach rules
+out whole blocks of shorter ones.
 
 Defined results: vectors that are null or hold null or non-finite components take no part;
 shorter vectors count as ending in zeros; equal scores rank by smaller id; an id that occurs twice
@@ -60,11 +61,11 @@ def top_inner_products(vectors: DataFrame, k: int, is_query) -> DataFrame:
     length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     ordered = known.repartitionByRange(-(-rows // BLOCK_ROWS) or 1, length.desc(), "id").sortWithinPartitions(length.desc(), "id")
 
-    def search(query_ids, queries, ids, matrix):
+    def search(query_ids, queries, ids, matrix, reached):
         turned_q, turned_x = queries @ turn, matrix @ turn
         rest_q, rest_x = (np.linalg.norm(t[:, HEAD:], axis=1) for t in (turned_q, turned_x))
         long_q, long_x = np.linalg.norm(queries, axis=1), np.linalg.norm(matrix, axis=1)
-        reached = np.full(len(queries), -np.inf)
+        reached = reached.copy()
         best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         for start in range(0, len(ids), STEP):
             part = slice(start, start + STEP)
@@ -81,7 +82,7 @@ def top_inner_products(vectors: DataFrame, k: int, is_query) -> DataFrame:
             full = np.flatnonzero(np.bincount(best[0], minlength=len(queries)) >= k)
             lowest = np.full(len(queries), np.inf)
             np.minimum.at(lowest, best[0], best[2])
-            reached[full] = lowest[full]
+            reached[full] = np.maximum(reached[full], lowest[full])
         return best[0], best[1], best[2].astype(np.int64)
 
     return search_blocks(packed(known.where(is_query), width, QUERY_ROWS), packed(ordered, width), search, width, k, "long")
