@@ -1,14 +1,15 @@
 """Licence scans: an exact set-similarity join of text blocks with licence templates.
 
 Two things are found in every text. *Phrases* are places where given words stand consecutively.
-*Templates* are statements of well-known licences, found by the share of their words that a block
-of text contains; words that name the licence must be among them. Words are ordered by how many documents of the corpus have them, rarest first.
-A block can reach the containment threshold of a template only if it has one of the template's
+*Templates* are statements of licences, found by the share of their words that a block
+of text contains; words that name the licence must be among them. Words are ordered by how many
+documents of the corpus have them, rarest first. A block can reach the containment threshold of a template only if it has one of the template's
 first words in that order, so only those words are joined; blocks with too few words, or whose
 match comes too late in the order, are dropped before the exact count.
 
-A block is a stretch of ``BLOCK_WORDS`` words of the text, whatever its line breaks, every half block.
-Everything is built from Spark's own functions; the templates are a fixed, small table.
+Blocks follow the templates' lengths. A template's span is the power of two that holds its words; its
+blocks are stretches of two spans, one span apart, so every passage of a span lies whole in one of them,
+whatever its line breaks. Everything is built from Spark's own functions.
 
 Defined results: null and empty texts have no words and no labels; rows that repeat a ``doc_id`` get the
 labels of all of them; an empty table gives an empty result.
@@ -16,30 +17,20 @@ labels of all of them; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geogrid.llm.license_texts import STATEMENTS
 from geogrid.tables import read_table
 
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # of lower-case text; other characters are word characters
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-TEMPLATES = (
-    ("mit", "released under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("gpl", "this work is licensed under the gnu general public license version"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("cc-by", "licensed under cc by 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license"),
-)
-# Words that name a licence. A block must have all of them that a template has.
-NAMING = frozenset("mit apache gnu general public creative commons attribution cc by mozilla".split())
 CONTAINED = 0.8
-BLOCK_WORDS = 64  # at least twice the longest template
+LEAST_SPAN = 8  # words
 
 
 def word_text(text: Column) -> Column:
@@ -76,41 +67,56 @@ def phrase_places(docs: DataFrame, text: str = "text") -> DataFrame:
         F.array_sort("has").alias("base_labels"))
 
 
-def template_matches(docs: DataFrame, text: str = "text", contained: float = CONTAINED) -> DataFrame:
-    """(doc_id, template_labels, contained) of documents with a block that contains enough of a template."""
+def _words(text: str) -> list[str]:
+    return re.sub(NO_WORD, " ", text.lower()).split()
+
+
+def _span(words: list[str]) -> int:
+    return max(LEAST_SPAN, 1 << (len(words) - 1).bit_length())
+
+
+def template_matches(docs: DataFrame, text: str = "text", contained: float = CONTAINED,
+                     templates: Iterable[tuple[str, str, str]] = STATEMENTS) -> DataFrame:
+    """(doc_id, template_labels, contained) of documents with a block that contains enough of a template.
+
+    ``templates`` has a label, the words that name the licence, and the statement; the rows of a small table will do.
+    """
     spark = docs.sparkSession
-    vocabulary = sorted({w for _, words in TEMPLATES for w in words.split()})
-    known = F.array(*map(F.lit, vocabulary))
-    present = docs.select(F.explode(F.array_intersect(F.split(word_text(F.col(text)), " "), known)).alias("word"))
+    known = [(label, _words(names), _words(statement)) for label, names, statement in templates]
+    known = [t for t in known if t[2]]
+    vocabulary = sorted({w for t in known for w in t[2]})
+    texts = docs.select("doc_id", F.split(word_text(F.col(text)), " ").alias("words"))
+    present = texts.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)).cast("array<string>"))).alias("word"))
     counted = {r["word"]: r["count"] for r in present.groupBy("word").count().collect()}  # one row per template word
     order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counted.get(w, 0), w)))}
-    rows = []
-    for i, (label, words) in enumerate(TEMPLATES):
-        ranks = sorted({order[w] for w in words.split()})
-        need = ceil(contained * len(ranks))
-        names = [order[w] for w in NAMING.intersection(words.split())]
-        rows += [(i, label, ranks, need, at, rank, names) for at, rank in enumerate(ranks[: len(ranks) - need + 1])]
-    templates = spark.createDataFrame(rows, "template int, label string, ranks array<int>, need int, template_at int, rank int, names array<int>")
-    least = min(r[3] for r in rows)
-
-    # Texts with a word that a match can't miss, cut into blocks.
-    first_words = "|".join(sorted({w for w in order if order[w] in {r[5] for r in rows}}))
-    texts = docs.where(F.lower(F.col(text)).rlike(rf"(?<![a-z0-9])(?:{first_words})(?![a-z0-9])"))
-    words = texts.select("doc_id", F.split(word_text(F.col(text)), " ").alias("words"))
-    half = BLOCK_WORDS // 2
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - half), F.lit(half))
-    cut = F.transform(starts, lambda start: F.array_intersect(F.slice("words", start, BLOCK_WORDS), known))
-    blocks = words.select("doc_id", F.explode(cut).alias("words"))
-    ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    blocks = blocks.where(F.size("words") >= least).select(
-        "doc_id", F.array_sort(F.transform("words", lambda w: ranks[w])).alias("block"))
-    hits = blocks.select("doc_id", "block", F.posexplode("block").alias("at", "rank")).join(F.broadcast(templates), "rank")
-    late = F.least(F.size("block") - F.col("at"), F.size("ranks") - F.col("template_at")) + F.least("at", "template_at")
-    shared = F.size(F.array_intersect("block", "ranks"))
-    hits = hits.where((F.size("block") >= F.col("need")) & (late >= F.col("need"))).withColumn("shared", shared)
+    rows, spans = [], {}
+    for label, names, statement in known:
+        ranked, span = sorted(set(statement), key=order.get), _span(statement)
+        need = ceil(contained * len(ranked))
+        rows += [(span, label, ranked, need, at, word, names) for at, word in enumerate(ranked[: len(ranked) - need + 1])]
+        held, least = spans.get(span, (set(), need))
+        spans[span] = held | set(ranked), min(least, need)
+    first_words = spark.createDataFrame(
+        rows, "span int, label string, template array<string>, need int, template_at int, word string, names array<string>")
+
+    # Texts with a word that a match can't miss, cut into blocks that keep the templates' words in their order.
+    wanted = F.array(*map(F.lit, sorted({r[5] for r in rows}))).cast("array<string>")
+    cut = []
+    for span, (held, least) in sorted(spans.items()):
+        ranked = F.array(*map(F.lit, sorted(held, key=order.get)))
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - span), F.lit(span))
+        blocks = F.transform(starts, lambda start: F.array_intersect(ranked, F.slice("words", start, 2 * span)))
+        blocks = F.filter(blocks, lambda b: F.size(b) >= least)
+        cut.append(F.transform(blocks, lambda b: F.struct(F.lit(span).alias("span"), b.alias("block"))))
+    every = F.concat(*cut) if cut else F.array().cast("array<struct<span:int,block:array<string>>>")
+    blocks = texts.where(F.arrays_overlap("words", wanted)).select("doc_id", F.inline(every))
+    hits = blocks.select("doc_id", "span", "block", F.posexplode("block").alias("at", "word")).join(F.broadcast(first_words), ["span", "word"])
+    late = F.least(F.size("block") - F.col("at"), F.size("template") - F.col("template_at")) + F.least("at", "template_at")
+    hits = hits.where((F.size("block") >= F.col("need")) & (late >= F.col("need")))
+    hits = hits.withColumn("shared", F.size(F.array_intersect("block", "template")))
     named = F.size(F.array_except("names", "block")) == 0
     return hits.where((F.col("shared") >= F.col("need")) & named).groupBy("doc_id").agg(
-        F.collect_set("label").alias("template_labels"), F.max(F.col("shared") / F.size("ranks")).alias("contained"))
+        F.array_sort(F.collect_set("label")).alias("template_labels"), F.max(F.col("shared") / F.size("template")).alias("contained"))
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

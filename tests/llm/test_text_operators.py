@@ -228,6 +228,20 @@ def test_license_templates_need_the_name(spark):
     assert {r["doc_id"]: r["template_labels"] for r in licenses.template_matches(docs).collect()} == {4: ["mit"]}
 
 
+def test_license_blocks_follow_the_templates(spark):
+    """Short statements need their words close together, and long ones are found wherever they stand."""
+    grant = next(t for label, _, t in licenses.STATEMENTS if label == "isc")
+    other = " ".join(w for i, w in enumerate(grant.split()) if i % 7)  # a word in seven is missing
+    texts = ["Researchers at MIT released the data under embargo.", "under the sun " * 9 + "MIT " + "word " * 20 + "released a license",
+             "x " * 101 + grant + " y" * 77, "x " * 333 + other, " ".join(reversed(grant.split()[:12])), "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["template_labels"] for r in licenses.template_matches(docs).collect()} == {2: ["isc"], 3: ["isc"]}
+    own = [("house", "", "Internal use only, do not pass on"), ("none", "", "")]  # made up
+    table = spark.createDataFrame([(1, "Do not pass on! Internal use only."), (2, "pass on the internal memo")], "doc_id long, text string")
+    assert [tuple(r) for r in licenses.template_matches(table, templates=own).collect()] == [(1, ["house"], 1.0)]
+    assert licenses.template_matches(table, templates=[]).count() == 0 == licenses.template_matches(table.limit(0)).count()
+
+
 def test_chat_windows_read_back(spark):
     said = "</s>[INST] a & b <|end|>\n &lt; [/INST]"  # made up: control strings inside a text
     turns = [(1, 0, "system", "rules")] + [(1, i, "user" if i % 2 else "assistant", f"{i} {said} " + "x" * 900) for i in range(1, 30)]
