@@ -73,7 +73,7 @@ def with_fixed_point_doubles(df: DataFrame, texts: dict[str, str], scale: int =
     """Add, for each ``out: text column``, the text as DECIMAL(24, scale), then as a double.
 
     The decimal rounds half away from zero to ``scale`` places; at most ``24 - scale``
-    digits may precede the point. Other text gives null.
+    digits may precede the point. Other text gives null, numbers with an exponent included.
     """
     return df.withColumns({
         out: F.when(
