@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geogrid.operators.components import components
-from geogrid.operators.sizing import broadcast_if_small
+from geogrid.operators.sizing import split_join
 from geogrid.tables import materialize
 
 CELL = ["cx", "cy"]
@@ -28,22 +28,41 @@ CELL = ["cx", "cy"]
 TIGHT = 0.99999
 
 
-def _cell_pairs(cells: DataFrame, split: int) -> DataFrame:
-    """(cx, cy, ox, oy, weight, low, high) of every cell and each other one, itself included, with points that may be in reach.
+def _reach(split: int) -> int:
+    """How many cells away another cell can be and still hold a point in reach."""
+    return math.isqrt(int(2 * split * split / TIGHT**2)) + 1
 
-    ``low`` and ``high`` bound the squared distance of their points, in cells.
+
+def _tiled(cells: DataFrame, split: int, x: str = "cx", y: str = "cy") -> DataFrame:
+    """``cells`` with their tile ``tx, ty``, as wide as the reach."""
+    return cells.withColumns({t: F.floor(F.col(c) / _reach(split)) for t, c in (("tx", x), ("ty", y))})
+
+
+def _around(tiles: DataFrame) -> DataFrame:
+    """Repeat each row for its tile and the eight next to it."""
+    for t in ("tx", "ty"):
+        tiles = tiles.withColumn("_step", F.explode(F.sequence(F.lit(-1), F.lit(1)))).withColumn(t, F.col(t) + F.col("_step")).drop("_step")
+    return tiles
+
+
+def _cell_pairs(cells: DataFrame, others: DataFrame, split: int) -> DataFrame:
+    """Pairs of ``cells`` (cx, cy) and ``others`` (ox, oy), equal ones included, with points that may be in reach.
+
+    ``low`` and ``high`` bound the squared distance of their points, in cells. The join is never a broadcast:
+    Spark estimates its sides before cells are repeated.
     """
-    most = 2 * split * split / TIGHT**2
-    reach = math.isqrt(int(most)) + 1
-    gap = lambda d: max(abs(d) - 1, 0)
-    steps = [(dx, dy, gap(dx) ** 2 + gap(dy) ** 2, (abs(dx) + 1) ** 2 + (abs(dy) + 1) ** 2)
-             for dx in range(-reach, reach + 1) for dy in range(-reach, reach + 1)]
-    near = F.array(*[F.struct(*map(F.lit, s)) for s in steps if s[2] <= most * 1.0001])
-    found = cells.select(*CELL, F.explode(near).alias("s")).select(
-        *CELL, (F.col("cx") + F.col("s.col1")).alias("ox"), (F.col("cy") + F.col("s.col2")).alias("oy"),
-        F.col("s.col3").alias("low"), F.col("s.col4").alias("high"))
-    others = cells.select(F.col("cx").alias("ox"), F.col("cy").alias("oy"), "weight")
-    return found.join(others, ["ox", "oy"])
+    found = _around(_tiled(cells, split)).hint("merge").join(_tiled(others, split, "ox", "oy"), ["tx", "ty"]).drop("tx", "ty")
+    dx, dy = F.abs(F.col("cx") - F.col("ox")), F.abs(F.col("cy") - F.col("oy"))
+    gap = lambda d: F.greatest(d - 1, F.lit(0))
+    found = found.withColumns({"low": gap(dx) * gap(dx) + gap(dy) * gap(dy), "high": (dx + 1) * (dx + 1) + (dy + 1) * (dy + 1)})
+    return found.where(F.col("low") <= 2 * split * split / TIGHT**2 * 1.0001)
+
+
+def _crowded(cells: DataFrame, split: int, least: int) -> DataFrame:
+    """The ``cells`` whose tile has ``least`` points in it and the tiles next to it; no other cell can hold a core point."""
+    tiles = materialize(_tiled(cells, split).groupBy("tx", "ty").agg(F.sum("weight").alias("weight")))
+    full = _around(tiles).groupBy("tx", "ty").agg(F.sum("weight").alias("weight")).where(F.col("weight") >= least)
+    return _tiled(cells, split).join(full.select("tx", "ty"), ["tx", "ty"], "left_semi").select(*CELL)
 
 
 def _apart(a: str, b: str) -> Column:
@@ -59,27 +78,30 @@ def _place_pairs(cells: DataFrame, left: DataFrame, right: DataFrame) -> DataFra
     return l.join(c, here).join(r, there)
 
 
-def _core_places(places: DataFrame, pairs: DataFrame, sure: Column, radius: float, least: int) -> DataFrame:
+def _core_places(places: DataFrame, split: int, sure: Column, radius: float, least: int) -> DataFrame:
     """``places`` with whether each is ``core``."""
+    cells = materialize(places.groupBy(*CELL).agg(F.sum("weight").alias("weight")))
+    others = cells.withColumnsRenamed({"cx": "ox", "cy": "oy"})
+    pairs = _cell_pairs(_crowded(cells, split, least), others, split)
     bounds = pairs.groupBy(*CELL).agg(F.coalesce(F.sum(F.when(sure, F.col("weight"))), F.lit(0)).alias("certain"),
                                       F.sum("weight").alias("possible"))
     bounds = materialize(bounds.withColumn("open", (F.col("certain") < least) & (F.col("possible") >= least)))
-    unsure = pairs.where(~sure).join(bounds.where("open").select(*CELL), CELL, "left_semi")
+    unsure = materialize(_cell_pairs(bounds.where("open").select(*CELL), others, split).where(~sure).select(*CELL, "ox", "oy"))
     near = _place_pairs(unsure, places, places).where(_apart("l", "r") <= radius)
     found = near.groupBy("l.id").agg(F.sum("r.weight").alias("more"))
-    known = places.join(bounds.select(*CELL, "certain"), CELL).join(found, "id", "left")
-    return known.withColumn("core", F.col("certain") + F.coalesce("more", F.lit(0)) >= least).drop("certain", "more")
+    known = places.join(bounds.select(*CELL, "certain"), CELL, "left").join(found, "id", "left")
+    return known.withColumn("core", F.coalesce("certain", F.lit(0)) + F.coalesce("more", F.lit(0)) >= least).drop("certain", "more")
 
 
-def _core_clusters(core: DataFrame, pairs: DataFrame, sure: Column, radius: float, split: int) -> DataFrame:
+def _core_clusters(core: DataFrame, sure: Column, radius: float, split: int) -> DataFrame:
     """``core`` places with the ``cluster`` of each: the least id in it."""
     block = [F.floor(F.col(c) / split).alias(b) for c, b in zip(CELL, ("bx", "by"))]
     # All core places of a block are in reach of each other, so its least id stands for them.
     nodes = core.groupBy(*block).agg(F.min("id").alias("node"))
     core = materialize(core.withColumns({"bx": block[0], "by": block[1]}).join(nodes, ["bx", "by"]).drop("bx", "by"))
-    cells = core.select(*CELL, "node").distinct()
-    others = cells.select(F.col("cx").alias("ox"), F.col("cy").alias("oy"), F.col("node").alias("other"))
-    between = materialize(pairs.join(cells, CELL).join(others, ["ox", "oy"]).where("node <= other").select(
+    cells = materialize(core.select(*CELL, "node").distinct())
+    others = cells.withColumnsRenamed({"cx": "ox", "cy": "oy", "node": "other"})
+    between = materialize(_cell_pairs(cells, others, split).where("node <= other").select(
         *CELL, "ox", "oy", "node", "other", sure.alias("sure")))
     parts = materialize(components(between.where(F.col("sure")).select(F.col("node").alias("a"), F.col("other").alias("b"))))
     part = lambda name, to: parts.select(F.col("node").alias(name), F.col("component").alias(to))
@@ -90,10 +112,10 @@ def _core_clusters(core: DataFrame, pairs: DataFrame, sure: Column, radius: floa
     return core.join(parts, "node").join(whole, "component").drop("node", "component")
 
 
-def _joined_places(rest: DataFrame, core: DataFrame, pairs: DataFrame, radius: float) -> DataFrame:
+def _joined_places(rest: DataFrame, core: DataFrame, split: int, radius: float) -> DataFrame:
     """(id, cluster) of places that aren't core but have a core place in reach: the nearest one's cluster."""
     cells = core.select(F.col("cx").alias("ox"), F.col("cy").alias("oy")).distinct()
-    near = materialize(pairs.join(rest.select(*CELL).distinct(), CELL, "left_semi").join(cells, ["ox", "oy"], "left_semi"))
+    near = materialize(_cell_pairs(rest.select(*CELL).distinct(), cells, split))
     # The nearest core place is no farther than the far side of any cell that holds one.
     bound = near.groupBy(*CELL).agg(F.min("high").alias("nearest"))
     near = near.join(bound, CELL).where("low <= nearest")
@@ -111,11 +133,10 @@ def density_clusters(points: DataFrame, radius: float, least: int, split: int |
         split = 4 << max(0, (len(str(places.count())) - 6) // 2)
     side = TIGHT * radius / math.sqrt(2) / split
     places = places.withColumns({"cx": F.floor(F.col("x") / side), "cy": F.floor(F.col("y") / side)})
-    pairs = materialize(_cell_pairs(places.groupBy(*CELL).agg(F.sum("weight").alias("weight")), split))
     sure = F.col("high") <= 2 * split * split
-    known = materialize(_core_places(places, pairs, sure, radius, least))
-    core = materialize(_core_clusters(known.where("core"), pairs, sure, radius, split))
-    joined = _joined_places(known.where("not core"), core, pairs, radius)
+    known = materialize(_core_places(places, split, sure, radius, least))
+    core = materialize(_core_clusters(known.where("core"), sure, radius, split))
+    joined = _joined_places(known.where("not core"), core, split, radius)
     clusters = core.select("id", "cluster").unionByName(joined)
     found = materialize(known.join(clusters, "id", "left").select("x", "y", "core", "cluster"))
-    return points.join(broadcast_if_small(found), ["x", "y"])
+    return split_join(points, found, ["x", "y"])

@@ -6,7 +6,9 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from geogrid.operators import density
 from geogrid.operators.density import density_clusters
 from geogrid.plans import colocation, places
 
@@ -60,3 +62,12 @@ def test_pickup_clusters(spark, data_root, name):
     trips = colocation.export_trips(spark, folder).collect()
     want = plain_clusters([t.line_no for t in trips], [(t.x, t.y) for t in trips], 200, max(5, len(trips) / 1000))
     assert {r.line_no: (r.core, r.cluster) for r in places.cluster_pickups(spark, folder).collect()} == want
+
+
+def test_repeated_cells_are_never_broadcast(spark):
+    cells = spark.range(400).select((F.col("id") % 20).alias("cx"), F.floor(F.col("id") / 20).alias("cy")).distinct()
+    pairs = density._cell_pairs(cells, cells.withColumnsRenamed({"cx": "ox", "cy": "oy"}), 1)
+    got = {tuple(r) for r in pairs.select("cx", "cy", "ox", "oy").collect()}
+    near = lambda a, b: max(abs(a) - 1, 0) ** 2 + max(abs(b) - 1, 0) ** 2 <= 2
+    assert got == {(a, b, c, d) for a in range(20) for b in range(20) for c in range(20) for d in range(20) if near(a - c, b - d)}
+    assert "BroadcastExchange" not in pairs._jdf.queryExecution().executedPlan().toString()
