@@ -9,6 +9,7 @@ import pytest
 
 from geogrid.operators.range_count import range_counts, rank_sums
 from geogrid.operators.range_join import prepare_zones
+from geogrid.plans import hot_zones
 
 
 def test_rank_sums():
@@ -40,3 +41,26 @@ def test_counts_equal_the_pairs(spark, crowd, by, part_rows):
     found = range_counts(prepare_zones(zone_rows), point_rows, by, part_rows)
     want = Counter((z, *({"day": d, "vendor": v}[c] for c in by)) for z, x0, y0, x1, y1 in zones for x, y, d, v in points if x0 <= x <= x1 and y0 <= y <= y1)
     assert {tuple(r)[:-1]: r["count"] for r in found.collect()} == want
+
+
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    """A folder with made-up trips and zone lines, one of them repeated."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    trips = [(i, ("A", None)[i % 2], f"2015-03-{1 + i % 3:02d} 10:00:00", "(0.5,0.5)" if i < 9 else "(5.0,5.0)") for i in range(12)]
+    spark.createDataFrame(trips, "record_id long, vendor_code string, pickup_time string, pickup_point string").write.parquet(f"{folder}/trip_records.parquet")
+    zones = [(1, "0,0,1,1"), (2, "0,0,1,1"), (3, "0,0,9,9")]
+    spark.createDataFrame(zones, "line_no long, rectangle string").write.parquet(f"{folder}/zone_rects.parquet")
+    return folder
+
+
+def test_zones_by_vendor_make_no_pairs(spark, tables):
+    found = hot_zones.hot_zones_by_vendor(spark, tables)
+    assert "FlatMapCoGroups" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {("0,0,1,1", "A", 10), ("0,0,1,1", None, 8), ("0,0,9,9", "A", 6), ("0,0,9,9", None, 6)}
+
+
+def test_zones_by_day_make_no_pairs(spark, tables):
+    found = hot_zones.hot_zones_by_day(spark, tables)
+    assert "FlatMapCoGroups" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(z, d, n) for z, n in (("0,0,1,1", 6), ("0,0,9,9", 4)) for d in (1, 2, 3)}
