@@ -64,3 +64,12 @@ def test_zones_by_day_make_no_pairs(spark, tables):
     found = hot_zones.hot_zones_by_day(spark, tables)
     assert "FlatMapCoGroups" in found._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in found.collect()} == {(z, d, n) for z, n in (("0,0,1,1", 6), ("0,0,9,9", 4)) for d in (1, 2, 3)}
+
+
+def test_counts_by_day_need_one_level(spark, monkeypatch):
+    """Zones as wide as a borough don't make every trip count at two tile levels."""
+    seen = []
+    monkeypatch.setattr(hot_zones, "tile_counts", lambda tiles, *_: seen.append(tiles.levels))
+    zones = spark.createDataFrame([("a", 0.0, 0.0, 0.03, 0.03), ("b", 0.0, 0.0, 0.65, 0.65)], "rectangle string, min_x double, min_y double, max_x double, max_y double")
+    hot_zones.zone_counts(zones, spark.createDataFrame([(0.0, 0.0, 1)], "lon double, lat double, z int"), ("z",))
+    assert seen == [[0]]
