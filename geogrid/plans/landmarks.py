@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from geogrid.functions.frames import keep_where
 from geogrid.operators import geometry as geo
 from geogrid.operators.extent import extent
-from geogrid.operators.range_join import DEFAULT_TILE, contains_join
-from geogrid.operators.sizing import broadcast_if_small
+from geogrid.operators.range_count import polygon_counts
 from geogrid.sources import dbase
 from geogrid.sources import shapefiles as shp
 from geogrid.sources.trips import parse_points
@@ -61,19 +60,6 @@ def names_by_landmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.agg(F.min(F.struct("name", "category")).alias("n")).select("file_name", "record_no", "n.*")
 
 
-def places_inside(polygons: DataFrame, places: DataFrame, tile: float = DEFAULT_TILE) -> DataFrame:
-    """Pairs of ``polygons`` (file_name, record_no, edges) and the ``places`` (lon, lat, trips) that they cover.
-
-    ``tile`` is the side of the join's tiles, in the units of the coordinates.
-    """
-    key = ["file_name", "record_no"]
-    boxes = polygons.select(*key, F.array_min("edges.ax").alias("min_x"), F.array_max("edges.ax").alias("max_x"),
-                            F.array_min("edges.ay").alias("min_y"), F.array_max("edges.ay").alias("max_y"))
-    pairs = contains_join(boxes, places, tile).select(*key, "lon", "lat", "trips")
-    pairs = pairs.join(broadcast_if_small(polygons, 100_000), key)
-    return pairs.where(geo.covers_point(F.col("edges"), F.col("lon"), F.col("lat"))).select(*key, "lon", "lat", "trips")
-
-
 def projected_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``polygon_edges`` in web-Mercator metres, of the polygons that lie within the projection's bound."""
     vertices = geo.project_vertices(landmark_vertices(spark, tables_dir).where("kind = 'polygon'"))
@@ -85,14 +71,12 @@ def projected_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pickups_in_landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip pickups inside each landmark polygon: ``file_name, record_no, name, category, pickups``.
 
-    Pickups at one position are summed first, so an airport stand is tested once. Bounding boxes
-    find the candidates, and only those are tested against the polygon's edges.
+    The pickups and polygons of a grid tile are counted together, without a row for every pair.
     """
     key = ["file_name", "record_no"]
     polygons = materialize(geo.polygon_edges(landmark_vertices(spark, tables_dir)))
-    places = parse_points(read_table(spark, tables_dir, TRIP_RECORDS)).groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("trips"))
-    inside = places_inside(polygons, places)
-    counts = inside.groupBy(*key).agg(F.sum("trips").alias("pickups"))
+    trips = parse_points(read_table(spark, tables_dir, TRIP_RECORDS), keep=())
+    counts = polygon_counts(polygons, trips, key).withColumnRenamed("count", "pickups")
     named = polygons.select(*key).join(names_by_landmark(spark, tables_dir), key, "left")
     return named.join(counts, key, "left").select(*key, "name", "category", F.coalesce("pickups", F.lit(0)).alias("pickups"))
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geogrid.operators.density import density_clusters
-from geogrid.operators.geometry import edge_distance
+from geogrid.operators.geometry import covers_point, edge_distance
+from geogrid.operators.range_count import polygon_counts
 from geogrid.operators.range_join import contains_join
+from geogrid.operators.sizing import broadcast_if_small
 from geogrid.plans.colocation import export_trips
-from geogrid.plans.landmarks import places_inside, projected_edges
+from geogrid.plans.landmarks import projected_edges
 from geogrid.tables import materialize
 
 REACH = 200.0  # projected metres
@@ -36,15 +38,14 @@ def pickups_near_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     key = ["file_name", "record_no"]
     polygons = projected_edges(spark, tables_dir)
-    places = materialize(export_trips(spark, tables_dir).groupBy(F.col("x").alias("lon"), F.col("y").alias("lat")).agg(F.count("*").alias("trips")))
+    trips = materialize(export_trips(spark, tables_dir).select(F.col("x").alias("lon"), F.col("y").alias("lat")))
+    places = trips.groupBy("lon", "lat").agg(F.count("*").alias("trips"))
     e = F.col("edge")
     edges = polygons.select(*key, F.explode("edges").alias("edge")).distinct().select(
         *key, "edge", (F.least(e["ax"], e["bx"]) - KERB).alias("min_x"), (F.greatest(e["ax"], e["bx"]) + KERB).alias("max_x"),
         (F.least(e["ay"], e["by"]) - KERB).alias("min_y"), (F.greatest(e["ay"], e["by"]) + KERB).alias("max_y"))
     near = contains_join(edges, places, TILE).where(edge_distance(e, F.col("lon"), F.col("lat")) <= KERB)
-    found = near.select(*key, "lon", "lat", "trips", F.lit(False).alias("within")).unionByName(
-        places_inside(polygons, places, TILE).withColumn("within", F.lit(True)))
-    once = found.groupBy(*key, "lon", "lat").agg(F.max("within").alias("within"), F.max("trips").alias("trips"))
-    counts = once.groupBy(*key).agg(F.sum(F.when(F.col("within"), F.col("trips"))).alias("inside"),
-                                    F.sum(F.when(~F.col("within"), F.col("trips"))).alias("kerb"))
-    return polygons.select(*key).join(counts, key, "left").fillna(0, ["inside", "kerb"])
+    near = near.select(*key, "lon", "lat", "trips").distinct().join(broadcast_if_small(polygons, 100_000), key)
+    kerb = near.where(~covers_point(F.col("edges"), F.col("lon"), F.col("lat"))).groupBy(*key).agg(F.sum("trips").alias("kerb"))
+    inside = polygon_counts(polygons, trips, key, TILE).withColumnRenamed("count", "inside")
+    return polygons.select(*key).join(inside, key, "left").join(kerb, key, "left").fillna(0, ["inside", "kerb"])
